@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.plans import analyses, refresh as refresh_plan
+from platewatch.plans import analyses, approx, current, history, links, quality, rankings, serving
+from platewatch.plans import refresh as refresh_plan
 from platewatch.session import read_table, store_dir
 from platewatch.sources.tables import TableStore
 
@@ -111,3 +112,255 @@ def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     done = refresh_plan.RefreshLog(store).entries(day)
     source = None if refresh_plan.FACT_TABLE in done else _inspections(spark, source_dir)
     return refresh_plan.refresh(spark, store, day, inspections=source, resume=True)
+
+
+# --- current state of restaurants and chains ---------------------------------
+
+def _cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return current.restaurant_grade_card(_latest(spark, source_dir))
+
+
+def restaurant_grade_card(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary card per restaurant from its latest graded day."""
+    return _cards(spark, source_dir)
+
+
+def chain_vs_independent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation rows per restaurant at chain versus independent restaurants."""
+    return current.chain_vs_independent(_latest(spark, source_dir))
+
+
+def chain_boro_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Locations of each chain per borough."""
+    return current.chain_boro_spread(_latest(spark, source_dir))
+
+
+def chain_grade_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether a chain's locations hold the same current grade."""
+    return current.chain_grade_consistency(_cards(spark, source_dir))
+
+
+def grade_distribution_by_boro(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of current grades within each borough."""
+    return current.grade_distribution_by_boro(_cards(spark, source_dir))
+
+
+def critical_share_by_cuisine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of critical violation rows per cuisine."""
+    return current.critical_share_by_cuisine(_latest(spark, source_dir))
+
+
+def geo_grid_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants and mean score per 0.01-degree map cell."""
+    return current.geo_grid_density(_latest(spark, source_dir))
+
+
+def cuisine_season_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes ranked within each cuisine and season."""
+    return rankings.cuisine_season_ranks(_latest(spark, source_dir))
+
+
+def boro_cuisine_top_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five codes per borough and cuisine pair."""
+    return rankings.boro_cuisine_top_violations(_latest(spark, source_dir))
+
+
+def zipcode_top_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five codes per zip code."""
+    return rankings.zipcode_top_violations(_latest(spark, source_dir))
+
+
+def cuisine_violation_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more often each code occurs in a cuisine than overall."""
+    return rankings.cuisine_violation_lift(_latest(spark, source_dir))
+
+
+# --- approximate aggregates ---------------------------------------------------
+
+def approx_chain_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct locations per trading name."""
+    return approx.approx_chain_locations(_latest(spark, source_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile score per borough."""
+    return approx.approx_score_quantiles(_latest(spark, source_dir))
+
+
+def approx_top_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most frequent codes per borough over the whole history."""
+    return approx.approx_top_codes(_inspections(spark, source_dir))
+
+
+def approx_restaurants_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct restaurants inspected per month."""
+    return approx.approx_restaurants_per_month(_inspections(spark, source_dir))
+
+
+# --- whole history -------------------------------------------------------------
+
+def violations_per_year_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation rows per code and year over the whole history."""
+    return history.violations_per_year_history(_inspections(spark, source_dir))
+
+
+def violations_per_season_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violation rows per code and season over the whole history."""
+    return history.violations_per_season_history(_inspections(spark, source_dir))
+
+
+def code_rank_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes ranked per year with their rank the year before."""
+    return history.code_rank_by_year(_inspections(spark, source_dir))
+
+
+def monthly_inspection_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inspections and violation rows per borough and month."""
+    return history.monthly_inspection_volume(_inspections(spark, source_dir))
+
+
+def inspection_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inspections per type and year, types as recorded."""
+    return history.inspection_type_mix(_inspections(spark, source_dir))
+
+
+def grade_mix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Graded inspections per grade and year."""
+    return history.grade_mix_by_year(_inspections(spark, source_dir))
+
+
+def score_stats_by_boro_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score statistics per borough and year."""
+    return history.score_stats_by_boro_year(_inspections(spark, source_dir))
+
+
+def new_restaurants_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants first inspected in each month."""
+    return history.new_restaurants_per_month(_inspections(spark, source_dir))
+
+
+def closure_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closures per borough and year."""
+    return history.closure_events(_inspections(spark, source_dir))
+
+
+def restaurant_inspection_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each restaurant's inspection days with gaps, violations and score."""
+    return history.restaurant_inspection_timeline(_inspections(spark, source_dir))
+
+
+def grade_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between letter grades from one graded inspection to the next."""
+    return history.grade_transitions(_inspections(spark, source_dir))
+
+
+def reinspection_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcome of the re-inspection after each failed initial inspection."""
+    return history.reinspection_outcomes(_inspections(spark, source_dir))
+
+
+def repeat_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants cited for the same code at consecutive inspections."""
+    return history.repeat_violations(_inspections(spark, source_dir))
+
+
+def inspection_gap_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest gap between inspections per borough."""
+    return history.inspection_gap_stats(_inspections(spark, source_dir))
+
+
+def code_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of codes cited together at the same inspection."""
+    return history.code_cooccurrence(_inspections(spark, source_dir))
+
+
+# --- data quality ---------------------------------------------------------------
+
+def inspection_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking each basic data rule."""
+    return quality.inspection_quality_report(_inspections(spark, source_dir))
+
+
+def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole rows occurring more than once, with their copies."""
+    return quality.duplicate_row_report(_inspections(spark, source_dir))
+
+
+def coordinate_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinate status per borough."""
+    return quality.coordinate_quality(_inspections(spark, source_dir))
+
+
+def violation_description_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes with more than one description text."""
+    return quality.violation_description_variants(_inspections(spark, source_dir))
+
+
+def late_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recording lag buckets per inspection year."""
+    return quality.late_records(_inspections(spark, source_dir))
+
+
+def linked_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants linked through a shared phone or address, transitively."""
+    return links.linked_locations(_inspections(spark, source_dir))
+
+
+# --- dashboard panels -------------------------------------------------------------
+
+def map_markers(spark: SparkSession, source_dir: str, boro: str = "Queens", cuisine: str = "Pizza") -> DataFrame:
+    """Map markers of one borough and cuisine."""
+    return serving.map_markers(_latest(spark, source_dir), boro, cuisine)
+
+
+def cuisine_top_violations(spark: SparkSession, source_dir: str, cuisine: str = serving.ALL_CUISINES) -> DataFrame:
+    """Top five codes of one cuisine, or of every cuisine."""
+    return serving.cuisine_top_violations(analyses.cuisine_violation_ranks(_latest(spark, source_dir)), cuisine)
+
+
+def violation_year_trend(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    """Yearly counts of one code (by default the most cited one), in year order."""
+    latest = _latest(spark, source_dir)
+    pick = code if code is not None else serving.most_cited_code(latest)
+    return serving.violation_year_trend(analyses.violations_per_year(latest), pick)
+
+
+def violation_season_trend(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    """Season counts of one code (by default the most cited one), in name order."""
+    latest = _latest(spark, source_dir)
+    pick = code if code is not None else serving.most_cited_code(latest)
+    return serving.violation_season_trend(analyses.violations_per_season(latest), pick)
+
+
+def boro_violation_shares(spark: SparkSession, source_dir: str, boro: str = "Queens") -> DataFrame:
+    """Share of each displayed top code within one borough."""
+    return serving.boro_violation_shares(analyses.top_violations_per_boro(_latest(spark, source_dir)), boro)
+
+
+def chain_profile(spark: SparkSession, source_dir: str, dba: str | None = None) -> DataFrame:
+    """Codes at two or more locations of one chain (by default the largest)."""
+    chains = analyses.chain_violations(_latest(spark, source_dir))
+    return serving.chain_profile(chains, dba if dba is not None else serving.largest_chain(chains))
+
+
+def violation_dictionary(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    """Description of every code, or of one code."""
+    return serving.violation_dictionary(_latest(spark, source_dir), code)
+
+
+def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Option lists of the seven dashboard controls."""
+    latest = _latest(spark, source_dir)
+    return serving.filter_options(
+        latest, analyses.cuisine_violation_ranks(latest), analyses.violations_per_year(latest),
+        analyses.top_violations_per_boro(latest), analyses.chain_violations(latest))
+
+
+def batch_panel_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows shown for each logged dashboard panel request."""
+    latest = _latest(spark, source_dir)
+    answers = serving.panel_row_counts(
+        latest, analyses.cuisine_violation_ranks(latest), analyses.violations_per_year(latest),
+        analyses.violations_per_season(latest), analyses.top_violations_per_boro(latest),
+        analyses.chain_violations(latest))
+    return serving.batch_panel_requests(read_table(spark, source_dir, "panel_requests"), answers)

@@ -4,7 +4,8 @@ Each ``<name>.sql`` beside the plans states one query's result in plain SQL
 over the input tables (``inspections``, ``count_responses``,
 ``page_responses``, ``panel_requests``) as named views, written for DuckDB.
 A file may start with ``-- uses: a, b`` to build on other statements; they
-are then prepended as common table expressions in the listed order.
+are then prepended as common table expressions in the listed order.  A file
+marked ``-- part:`` is only a building block, not a query of its own.
 """
 
 from __future__ import annotations
@@ -19,13 +20,26 @@ def _raw(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def _header(text: str) -> list[str]:
+    lines = []
+    for line in text.lstrip().splitlines():
+        if not line.startswith("--"):
+            break
+        lines.append(line)
+    return lines
+
+
 def _uses(text: str) -> list[str]:
-    first = text.lstrip().splitlines()[0] if text.strip() else ""
-    if first.startswith("-- uses:"):
-        return [n.strip() for n in first[len("-- uses:"):].split(",") if n.strip()]
+    for line in _header(text):
+        if line.startswith("-- uses:"):
+            return [n.strip() for n in line[len("-- uses:"):].split(",") if n.strip()]
     return []
 
 
+def _is_part(text: str) -> bool:
+    return any(line.startswith("-- part:") for line in _header(text))
+
+
 def _strip(text: str) -> str:
     return text.strip().rstrip(";")
 
@@ -51,4 +65,5 @@ def oracle_sql_for(name: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Every statement in the folder, keyed by query name."""
-    return {p.stem: oracle_sql_for(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {p.stem: oracle_sql_for(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))
+            if not _is_part(p.read_text())}
