@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewatch.plans import analyses, approx, current, history, links, quality, rankings, serving
 from platewatch.plans import refresh as refresh_plan
 from platewatch.session import read_table, store_dir
+from platewatch.sources import responses, snapshots
 from platewatch.sources.tables import TableStore
 
 
@@ -364,3 +365,86 @@ def batch_panel_requests(spark: SparkSession, source_dir: str) -> DataFrame:
         analyses.violations_per_season(latest), analyses.top_violations_per_boro(latest),
         analyses.chain_violations(latest))
     return serving.batch_panel_requests(read_table(spark, source_dir, "panel_requests"), answers)
+
+
+# --- scraper runs, snapshots and the fact table ----------------------------------
+
+def _responses(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, source_dir, "count_responses"), read_table(spark, source_dir, "page_responses")
+
+
+def _ingest_stores(spark: SparkSession, source_dir: str) -> tuple[snapshots.SnapshotStore, TableStore]:
+    root = store_dir(spark, source_dir, "ingest")
+    return snapshots.SnapshotStore(spark, root), TableStore(spark, f"{root}/tables")
+
+
+def _landed_store(spark: SparkSession, source_dir: str) -> snapshots.SnapshotStore:
+    store, _ = _ingest_stores(spark, source_dir)
+    snapshots.land_snapshot(store, *_responses(spark, source_dir))
+    return store
+
+
+def extract_page_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned page requests of every scraper run."""
+    return responses.page_plan(*_responses(spark, source_dir))
+
+
+def extract_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-run check of count, pages served and rows read."""
+    return responses.extract_validation(*_responses(spark, source_dir))
+
+
+def paged_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of every whole scraper run."""
+    return responses.paged_ingest(*_responses(spark, source_dir))
+
+
+def land_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land each date's latest whole run and return the whole snapshot store."""
+    store, _ = _ingest_stores(spark, source_dir)
+    return snapshots.land_snapshot(store, *_responses(spark, source_dir))
+
+
+def snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed date: run, rows, distinct rows, restaurants and status."""
+    return snapshots.snapshot_history(_landed_store(spark, source_dir))
+
+
+def load_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the fact table from the active snapshot and return it."""
+    store = _landed_store(spark, source_dir)
+    _, tables = _ingest_stores(spark, source_dir)
+    day = store.snapshots.latest_date(snapshots.SNAPSHOT_TABLE)
+    snapshots.load_fact_table(store, tables, day)
+    return tables.read(snapshots.FACT_TABLE, day)
+
+
+def daily_scrape(spark: SparkSession, source_dir: str, scrape_date: str | None = None) -> DataFrame:
+    """Scrape one date (default: the newest with a whole run) and return the reloaded fact table."""
+    store, tables = _ingest_stores(spark, source_dir)
+    day = snapshots.daily_scrape(store, tables, *_responses(spark, source_dir), scrape_date)
+    return tables.read(snapshots.FACT_TABLE, day)
+
+
+def daily_run(spark: SparkSession, source_dir: str, scrape_date: str | None = None) -> DataFrame:
+    """Scrape, reload the fact table, then rebuild every derived table; row count per table."""
+    store, tables = _ingest_stores(spark, source_dir)
+    day = snapshots.daily_scrape(store, tables, *_responses(spark, source_dir), scrape_date)
+    return refresh_plan.refresh(spark, tables, day, inspections=None, resume=False)
+
+
+def snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows added or removed between consecutive landed snapshots."""
+    return snapshots.snapshot_changes(_landed_store(spark, source_dir))
+
+
+def late_grade_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inspections whose grade arrived in a later snapshot."""
+    return snapshots.late_grade_updates(_landed_store(spark, source_dir))
+
+
+def history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert every landed snapshot into the history table and return it."""
+    store = _landed_store(spark, source_dir)
+    _, tables = _ingest_stores(spark, source_dir)
+    return snapshots.history_merge(store, tables)

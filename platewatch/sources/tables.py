@@ -12,10 +12,12 @@ partition is then cleared with a static ``INSERT OVERWRITE`` of no rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PARTITION_COLUMN = "snapshot_date"
 
@@ -27,59 +29,103 @@ def _as_date(value: str | dt.date) -> dt.date:
 class TableStore:
     """Parquet tables under ``root``, one sub-folder per table, partitioned by date."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_column: str = PARTITION_COLUMN):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_column = partition_column
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def exists(self, name: str) -> bool:
+        fs, hadoop_path = self._fs_path(self.path(name))
         return bool(fs.exists(hadoop_path))
 
+    def _schema_file(self, name: str) -> str:
+        # Files starting with "_" are ignored by the Parquet reader.
+        return f"{self.path(name)}/_schema.json"
+
+    def _save_schema(self, name: str, schema: T.StructType) -> None:
+        fs, hadoop_path = self._fs_path(self._schema_file(name))
+        out = fs.create(hadoop_path, True)
+        try:
+            out.write(bytearray(schema.json().encode("utf-8")))
+        finally:
+            out.close()
+
+    def _saved_schema(self, name: str) -> T.StructType | None:
+        fs, hadoop_path = self._fs_path(self._schema_file(name))
+        if not fs.exists(hadoop_path):
+            return None
+        stream = fs.open(hadoop_path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
+
     def write(self, name: str, df: DataFrame, snapshot_date: str | dt.date) -> int:
         """Replace the ``snapshot_date`` partition of ``name`` with ``df``; return its rows."""
         day = _as_date(snapshot_date)
         observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         staged = df.observe(observation, F.count(F.lit(1)).alias("rows")).withColumn(
-            PARTITION_COLUMN, F.lit(day))
+            self.partition_column, F.lit(day))
         (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMN)
+         .partitionBy(self.partition_column)
          .parquet(self.path(name)))
         rows = int(observation.get["rows"])
+        self._save_schema(name, staged.schema)
         if rows == 0:
             self._clear_partition(name, df, day)
         return rows
 
+    def write_dated(self, name: str, df: DataFrame) -> None:
+        """Replace, for every date present in ``df``'s partition column, that date's partition."""
+        (df.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition_column)
+         .parquet(self.path(name)))
+        self._save_schema(name, df.schema)
+
+    def clear(self, name: str, schema_of: DataFrame, snapshot_date: str | dt.date) -> None:
+        """Empty one date of a table (used when a re-run of that date has no rows)."""
+        self._clear_partition(name, schema_of, _as_date(snapshot_date))
+
     def _clear_partition(self, name: str, df: DataFrame, day: dt.date) -> None:
         """Empty one date of a table through a static partition overwrite."""
         view = f"pw_store_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        pc = self.partition_column
+        fields = [f for f in df.schema.fields if f.name != pc]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(
-            f"CREATE TABLE {view} ({columns}, {PARTITION_COLUMN} DATE) USING parquet "
-            f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{self.path(name)}'")
+            f"CREATE TABLE {view} ({columns}, `{pc}` DATE) USING parquet "
+            f"PARTITIONED BY (`{pc}`) LOCATION '{self.path(name)}'")
         try:
-            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in df.schema.fields)
+            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {view} PARTITION ({PARTITION_COLUMN} = DATE '{day.isoformat()}') "
+                f"INSERT OVERWRITE TABLE {view} PARTITION (`{pc}` = DATE '{day.isoformat()}') "
                 f"SELECT {nulls} WHERE false")
         finally:
             # The table is external: dropping it removes the catalog entry only.
             self.spark.sql(f"DROP TABLE IF EXISTS {view}")
 
     def read_all(self, name: str) -> DataFrame:
-        """Every date of a table, with its ``snapshot_date`` column."""
-        return self.spark.read.parquet(self.path(name))
+        """Every date of a table, with its partition column."""
+        schema = self._saved_schema(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def dates(self, name: str) -> list[dt.date]:
         """Dates stored for a table, ascending."""
         if not self.exists(name):
             return []
-        rows = self.read_all(name).select(PARTITION_COLUMN).distinct().collect()
+        rows = self.read_all(name).select(self.partition_column).distinct().collect()
         return sorted(r[0] for r in rows)
 
     def latest_date(self, name: str) -> dt.date | None:
@@ -92,5 +138,5 @@ class TableStore:
         if day is None:
             raise FileNotFoundError(f"table {name!r} has no data under {self.root}")
         return (self.read_all(name)
-                .where(F.col(PARTITION_COLUMN) == F.lit(day))
-                .drop(PARTITION_COLUMN))
+                .where(F.col(self.partition_column) == F.lit(day))
+                .drop(self.partition_column))
