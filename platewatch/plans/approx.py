@@ -10,7 +10,7 @@ meets every error bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions import is_real_inspection, month_start
@@ -42,14 +42,15 @@ def approx_score_quantiles(latest: DataFrame, accuracy: int = QUANTILE_ACCURACY)
 def approx_top_codes(inspections: DataFrame, min_share: float = 0.015) -> DataFrame:
     """Codes (NULL a code) holding at least ``min_share`` of a borough's rows over the history.
 
-    Counts are exact; the borough total is a per-borough aggregate joined back.
+    Counts are exact; the borough total is a window sum over the aggregate,
+    whose partitions hold one row per code of a borough.
     """
     rows = inspections.where(is_real_inspection("inspection_date"))
     counted = rows.groupBy("boro", "violation_code").agg(F.count(F.lit(1)).alias("count_estimate"))
-    totals = counted.groupBy("boro").agg(F.sum("count_estimate").alias("n"))
-    return (counted.join(totals, on=counted["boro"].eqNullSafe(totals["boro"]), how="inner")
+    total = F.sum("count_estimate").over(Window.partitionBy("boro"))
+    return (counted.withColumn("n", total)
             .where(F.col("count_estimate") >= F.lit(min_share) * F.col("n"))
-            .select(counted["boro"], "violation_code", "count_estimate"))
+            .select("boro", "violation_code", "count_estimate"))
 
 
 def approx_restaurants_per_month(inspections: DataFrame, rsd: float = RESTAURANTS_PER_MONTH_RSD) -> DataFrame:

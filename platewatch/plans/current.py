@@ -7,7 +7,7 @@ non-null trading name held by at least two distinct restaurants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions import is_issued_grade, parse_decimal
@@ -72,12 +72,14 @@ def chain_grade_consistency(cards: DataFrame, min_locations: int = 2) -> DataFra
 
 
 def grade_distribution_by_boro(cards: DataFrame) -> DataFrame:
-    """Cards per (borough, grade) and their share of the borough's cards."""
+    """Cards per (borough, grade) and their share of the borough's cards.
+
+    The borough total is a window over the aggregate, at most one row per
+    issued grade in each partition.
+    """
     counted = cards.groupBy("boro", "grade").agg(F.count(F.lit(1)).alias("restaurants"))
-    totals = cards.groupBy("boro").agg(F.count(F.lit(1)).alias("boro_cards"))
-    return (counted.join(totals, on=counted["boro"].eqNullSafe(totals["boro"]), how="inner")
-            .select(counted["boro"], "grade", "restaurants",
-                    (F.col("restaurants") / F.col("boro_cards")).alias("share")))
+    boro_cards = F.sum("restaurants").over(Window.partitionBy("boro"))
+    return counted.select("boro", "grade", "restaurants", (F.col("restaurants") / boro_cards).alias("share"))
 
 
 def critical_share_by_cuisine(latest: DataFrame) -> DataFrame:
