@@ -18,6 +18,8 @@ from platewatch.plans import refresh as refresh_plan
 from platewatch.session import read_table, store_dir
 from platewatch.sources import responses, snapshots
 from platewatch.sources.tables import TableStore
+from platewatch.streaming import inspections as inspection_streams
+from platewatch.streaming import pages as page_streams
 
 
 def _inspections(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -448,3 +450,43 @@ def history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _landed_store(spark, source_dir)
     _, tables = _ingest_stores(spark, source_dir)
     return snapshots.history_merge(store, tables)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    return store_dir(spark, source_dir, f"stream-{name}")
+
+
+def _latest_stream(spark: SparkSession, source_dir: str) -> inspection_streams.LatestGradeStream:
+    root = _stream_root(spark, source_dir, "latest")
+    state = inspection_streams.LatestGradeStream(spark, f"{root}/state")
+    stream = inspection_streams.read_inspection_stream(spark, source_dir, "inspections.parquet")
+    state.run(stream, f"{root}/checkpoint")
+    return state
+
+
+def streaming_latest_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-grade rows maintained from the inspection stream (restartable)."""
+    return _latest_stream(spark, source_dir).latest_grade()
+
+
+def streaming_top_violations_per_boro(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five codes per borough maintained from the inspection stream (restartable)."""
+    return _latest_stream(spark, source_dir).top_violations_per_boro()
+
+
+def streaming_violation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running violation counts per borough, code and month from the inspection stream."""
+    root = _stream_root(spark, source_dir, "counts")
+    stream = inspection_streams.read_inspection_stream(spark, source_dir, "inspections.parquet")
+    return inspection_streams.streaming_violation_counts(stream, f"{root}/counts", f"{root}/checkpoint")
+
+
+def streaming_page_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land whole scraper runs from response streams (restartable) and return the store."""
+    root = _stream_root(spark, source_dir, "pages")
+    counts, pages = _responses(spark, source_dir)
+    stream = page_streams.read_response_streams(spark, source_dir, "count_responses.parquet",
+                                                "page_responses.parquet", counts.schema, pages.schema)
+    return page_streams.PageLandingStream(spark, f"{root}/state").run(stream, f"{root}/checkpoint")

@@ -93,23 +93,25 @@ class TableStore:
          .parquet(self.path(name)))
         self._save_schema(name, df.schema)
 
-    def clear(self, name: str, schema_of: DataFrame, snapshot_date: str | dt.date) -> None:
-        """Empty one date of a table (used when a re-run of that date has no rows)."""
-        self._clear_partition(name, schema_of, _as_date(snapshot_date))
+    def clear(self, name: str, schema_of: DataFrame, value: str | dt.date | int) -> None:
+        """Empty one partition of a table (used when a re-run of that date has no rows)."""
+        self._clear_partition(name, schema_of, value if isinstance(value, int) else _as_date(value))
 
-    def _clear_partition(self, name: str, df: DataFrame, day: dt.date) -> None:
-        """Empty one date of a table through a static partition overwrite."""
+    def _clear_partition(self, name: str, df: DataFrame, day: dt.date | int) -> None:
+        """Empty one partition of a table through a static partition overwrite."""
         view = f"pw_store_{uuid.uuid4().hex[:12]}"
         pc = self.partition_column
+        part_type, literal = (("INT", str(day)) if isinstance(day, int)
+                              else ("DATE", f"DATE '{day.isoformat()}'"))
         fields = [f for f in df.schema.fields if f.name != pc]
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(
-            f"CREATE TABLE {view} ({columns}, `{pc}` DATE) USING parquet "
+            f"CREATE TABLE {view} ({columns}, `{pc}` {part_type}) USING parquet "
             f"PARTITIONED BY (`{pc}`) LOCATION '{self.path(name)}'")
         try:
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
             self.spark.sql(
-                f"INSERT OVERWRITE TABLE {view} PARTITION (`{pc}` = DATE '{day.isoformat()}') "
+                f"INSERT OVERWRITE TABLE {view} PARTITION (`{pc}` = {literal}) "
                 f"SELECT {nulls} WHERE false")
         finally:
             # The table is external: dropping it removes the catalog entry only.
