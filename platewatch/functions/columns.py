@@ -51,15 +51,18 @@ def is_gradable(max_initial_score: int = MAX_INITIAL_SCORE) -> Column:
     Re-inspections and reopening inspections always qualify; an initial
     inspection qualifies only with a score of at most ``max_initial_score``
     (a NULL score fails).  Types compare exactly, case and blanks included.
+    The predicate is NULL (not true) for unknown values, which a filter
+    drops; it is left in this plain form so it reaches the Parquet reader as
+    a pushed-down filter.
     """
     itype = F.col("inspection_type")
     initial_pass = itype.isin(*INITIAL_INSPECTION_TYPES) & (F.col("score") <= F.lit(max_initial_score))
-    return F.coalesce(itype.isin(*ALWAYS_GRADABLE_TYPES) | initial_pass, F.lit(False))
+    return itype.isin(*ALWAYS_GRADABLE_TYPES) | initial_pass
 
 
 def is_issued_grade(c: str | Column = "grade") -> Column:
-    """True when a grade card was issued: A, B, C or the pending cards P and Z."""
-    return F.coalesce(_col(c).isin(*ISSUED_GRADES), F.lit(False))
+    """True when a grade card was issued: A, B, C or the pending cards P and Z (NULL grade: NULL)."""
+    return _col(c).isin(*ISSUED_GRADES)
 
 
 def season_of_month(c: str | Column = "inspection_month") -> Column:
