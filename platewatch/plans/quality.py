@@ -1,13 +1,16 @@
 """Data-quality checks on the raw inspection table.
 
-All checks are single-pass aggregates.  Whole-row duplicates group on all 27
-source columns (NULL equal to NULL); the aggregate combines map-side, so a
-row repeated many times is counted on each task before any shuffle.
+All checks are single-pass aggregates.  Whole-row duplicates are found in
+two steps so that full rows are never shuffled: a 64-bit hash of each row is
+counted first (eight bytes per row cross the network), and only rows whose
+hash occurs twice or more are then grouped exactly on all 27 columns (NULL
+equal to NULL).  Hash collisions can only add candidates, which the exact
+second step sorts out, so the result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions import coordinate_status, is_decimal_text, is_placeholder_day
@@ -39,14 +42,24 @@ def _rule_conditions():
     }
 
 
+def _row_hash() -> Column:
+    # Type-tagged fields so that NULL and empty text, or shifted values, hash apart.
+    return F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in SOURCE_COLUMNS])
+
+
 def repeated_copies(inspections: DataFrame) -> DataFrame:
-    """Distinct whole rows with their number of copies."""
-    return inspections.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Whole rows occurring at least twice, with their number of copies (exact)."""
+    hashed = inspections.withColumn("row_hash", _row_hash())
+    repeated_hashes = (hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n"))
+                       .where(F.col("n") >= 2).select("row_hash"))
+    candidates = hashed.join(repeated_hashes, on="row_hash", how="left_semi")
+    return (candidates.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2))
 
 
 def duplicate_row_report(inspections: DataFrame) -> DataFrame:
     """Whole rows that occur more than once, with their number of copies."""
-    return repeated_copies(inspections).where(F.col("copies") >= 2)
+    return repeated_copies(inspections)
 
 
 def inspection_quality_report(inspections: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ one clean run, never a mix of two loads.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +43,21 @@ LOG_TABLE = "_refresh_log"
 
 
 class RefreshLog:
-    """Append-only record of committed table writes, partitioned by date."""
+    """Append-only record of committed table writes, partitioned by date.
+
+    Appends are serialised: two concurrent append jobs on one folder would
+    share the committer's staging area.
+    """
 
     def __init__(self, store: TableStore):
         self.store = store
+        self._lock = threading.Lock()
 
     def record(self, day: dt.date, table: str, rows: int, load_id: str) -> None:
+        with self._lock:
+            self._append(day, table, rows, load_id)
+
+    def _append(self, day: dt.date, table: str, rows: int, load_id: str) -> None:
         entry = self.store.spark.createDataFrame(
             [(table, rows, load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "table_name string, rows bigint, load_id string, written_at timestamp_ntz",
@@ -117,8 +128,13 @@ def refresh(
         log.record(day, name, rows, load_id)
 
     build(LATEST_TABLE, lambda: analyses.latest_grade(store.read(FACT_TABLE, day)))
-    for name, builder in SUMMARY_BUILDERS.items():
-        build(name, lambda b=builder: b(store.read(LATEST_TABLE, day)))
+    # The summaries depend only on the stored latest_grade: submit them as
+    # concurrent Spark jobs so small ones share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=len(SUMMARY_BUILDERS)) as pool:
+        futures = [pool.submit(build, name, lambda b=builder: b(store.read(LATEST_TABLE, day)))
+                   for name, builder in SUMMARY_BUILDERS.items()]
+        for future in futures:
+            future.result()
 
     register_views(store, day, prefix=view_prefix)
     return view_row_counts(spark, prefix=view_prefix)
