@@ -27,9 +27,19 @@ def location_keys(inspections: DataFrame) -> DataFrame:
     return phones.unionByName(addresses).distinct()
 
 
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """(camis, key) pairs whose key is held by two or more restaurants.
+
+    A key of a single restaurant links nothing, so dropping it first leaves
+    the propagation rounds only the restaurants that can end up in a group.
+    """
+    holders = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= 2)
+    return keys.join(holders.select("key"), on="key", how="left_semi")
+
+
 def linked_locations(inspections: DataFrame) -> DataFrame:
     """Restaurants in groups of two or more, with the group's least camis and its size."""
-    groups = connected_components(location_keys(inspections), node="camis", key="key")
+    groups = connected_components(shared_keys(location_keys(inspections)), node="camis", key="key")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (groups.join(sizes.where(F.col("group_size") >= 2), on="component", how="inner")
             .select("camis", F.col("component").alias("group_id"), "group_size"))
