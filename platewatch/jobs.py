@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.plans import analyses, approx, current, history, links, quality, rankings, serving
+from platewatch.plans import analyses, approx, current, history, links, names, prediction, quality, rankings, serving
 from platewatch.plans import refresh as refresh_plan
 from platewatch.session import read_table, store_dir
 from platewatch.sources import responses, snapshots
@@ -490,3 +490,20 @@ def streaming_page_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = page_streams.read_response_streams(spark, source_dir, "count_responses.parquet",
                                                 "page_responses.parquet", counts.schema, pages.schema)
     return page_streams.PageLandingStream(spark, f"{root}/state").run(stream, f"{root}/checkpoint")
+
+
+# --- names, cuisines and prediction --------------------------------------------------
+
+def chain_name_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trading names grouped into chains regardless of case, punctuation and stop words."""
+    return names.chain_name_normalization(_inspections(spark, source_dir))
+
+
+def cuisine_reclassification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants whose name points to another cuisine than the one filed."""
+    return names.cuisine_reclassification(_inspections(spark, source_dir))
+
+
+def grade_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted grade of each restaurant's next graded inspection."""
+    return prediction.grade_prediction(_inspections(spark, source_dir))
