@@ -161,3 +161,43 @@ def chain_violations(latest: DataFrame, min_locations: int = 2) -> DataFrame:
     totals = chain_location_totals(latest).withColumnRenamed("locations", "TotalLocations")
     return per_code.join(totals, on="dba", how="inner").select(
         "dba", "violation_code", "DistinctCount", "TotalLocations")
+
+
+# The latest-grade query in Spark SQL over a view of the inspections, for
+# callers who work in SQL.  ``:max_initial_score`` is a named parameter; the
+# view name and the source column list are substituted once.  It returns the
+# same rows as ``latest_grade``.
+LATEST_GRADE_SPARK_SQL = """
+WITH gradable AS (
+  SELECT {columns}
+  FROM {view}
+  WHERE camis IS NOT NULL AND inspection_date IS NOT NULL
+    AND (inspection_type IN ('Cycle Inspection / Re-inspection', 'Pre-permit (Operational) / Re-inspection',
+                             'Cycle Inspection / Reopening Inspection',
+                             'Pre-permit (Operational) / Reopening Inspection')
+         OR (inspection_type IN ('Cycle Inspection / Initial Inspection',
+                                 'Pre-permit (Operational) / Initial Inspection')
+             AND score <= :max_initial_score))
+),
+latest_day AS (
+  SELECT camis, max(inspection_date) AS inspection_date
+  FROM gradable
+  WHERE grade IN ('A', 'B', 'C', 'P', 'Z')
+  GROUP BY camis
+)
+SELECT g.*, CAST(year(g.inspection_date) AS INT) AS inspection_year,
+       CAST(month(g.inspection_date) AS INT) AS inspection_month
+FROM gradable g LEFT SEMI JOIN latest_day d
+  ON g.camis = d.camis AND g.inspection_date = d.inspection_date
+"""
+
+
+def latest_grade_sql(inspections: DataFrame, view: str = "inspections",
+                     max_initial_score: int = MAX_INITIAL_SCORE) -> DataFrame:
+    """``latest_grade`` through Spark SQL: register ``inspections`` as ``view`` and run the CTE."""
+    spark = inspections.sparkSession
+    inspections.createOrReplaceTempView(view)
+    columns = ", ".join("CAST(inspection_date AS DATE) AS inspection_date" if c == "inspection_date" else f"`{c}`"
+                        for c in SOURCE_COLUMNS)
+    text = LATEST_GRADE_SPARK_SQL.format(view=view, columns=columns)
+    return spark.sql(text, args={"max_initial_score": max_initial_score})

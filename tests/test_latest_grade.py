@@ -57,3 +57,11 @@ def test_idempotent_and_partition_independent(spark):
 def test_one_scan_pair_and_no_python(spark):
     plan = analyses.latest_grade(latest_case_table(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Window" not in plan
+
+
+def test_sql_form_matches_dataframe_form(spark, sf_small):
+    from platewatch.session import read_table
+    ins = read_table(spark, sf_small, "inspections")
+    via_sql = analyses.latest_grade_sql(ins, view="inspections_under_test")
+    assert via_sql.columns == analyses.latest_grade(ins).columns
+    assert Counter(map(tuple, via_sql.collect())) == Counter(map(tuple, analyses.latest_grade(ins).collect()))
