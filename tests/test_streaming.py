@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -72,3 +73,40 @@ def test_violation_counts_stream(spark, sf_small, scratch_dir):
     want = (table.where(is_real_inspection("inspection_date"))
             .groupBy("boro", "violation_code", month_start("inspection_date").alias("month")).count())
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_page_landing_stream_restarts_to_batch_result(spark, sf_mid, scratch_dir):
+    from platewatch.sources import snapshots
+    from platewatch.streaming import pages as page_streams
+
+    counts = read_table(spark, sf_mid, "count_responses")
+    pages = read_table(spark, sf_mid, "page_responses")
+    folder = os.path.join(scratch_dir, "incoming")
+    # Responses arrive in received_at order, in three drops; the last drop repeats one.
+    cut1, cut2 = "2026-01-05 12:00:00", "2026-01-06 06:12:00"
+
+    def drop(i, lo, hi):
+        for name, table in (("count_responses", counts), ("page_responses", pages)):
+            part = table.where((F.col("received_at") >= F.lit(lo).cast("timestamp_ntz"))
+                               & (F.col("received_at") < F.lit(hi).cast("timestamp_ntz")))
+            part.coalesce(1).write.parquet(os.path.join(folder, f"{name}-{i}"))
+
+    def typed_stream():
+        c = (spark.readStream.schema(counts.schema).parquet(folder + "/count_responses-*")
+             .select(F.lit("count").alias("kind"), *page_streams.COUNT_COLUMNS,
+                     F.lit(None).cast("bigint").alias("page_offset"), F.lit(None).cast("int").alias("page_limit")))
+        p = (spark.readStream.schema(pages.schema).parquet(folder + "/page_responses-*")
+             .select(F.lit("page").alias("kind"), *page_streams.PAGE_COLUMNS))
+        return c.unionByName(p)
+
+    landing = page_streams.PageLandingStream(spark, os.path.join(scratch_dir, "state"))
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    drop(0, "2000-01-01", cut1)
+    first = landing.run(typed_stream(), checkpoint)
+    assert {r["scrape_date"] for r in first.collect()} == {dt.date(2026, 1, 5)}
+    drop(1, cut1, cut2)
+    drop(2, cut2, "2100-01-01")
+    drop(3, cut2, "2100-01-01")
+    final = landing.run(typed_stream(), checkpoint)
+    batch = snapshots.land_snapshot(snapshots.SnapshotStore(spark, os.path.join(scratch_dir, "batch")), counts, pages)
+    assert Counter(map(tuple, final.collect())) == Counter(map(tuple, batch.collect()))
