@@ -8,6 +8,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,3 +186,19 @@ def test_refresh_restart_matches_clean_run(spark, scratch_dir):
     assert got == want
     assert set(got) == set(refresh_plan.REFRESH_TABLES)
     assert spark.table("latest_grade").count() == want["latest_grade"]
+
+
+def test_history_merge_incremental_equals_all_at_once(spark, scratch_dir):
+    store = snapshots.SnapshotStore(spark, scratch_dir + "/store")
+    step = TableStore(spark, scratch_dir + "/step")
+    whole = TableStore(spark, scratch_dir + "/whole")
+    days = [[source_row(0), source_row(1)], [source_row(1), source_row(2)], [source_row(2), source_row(2)]]
+    for i, rows in enumerate(days):
+        c, p = run_tables(spark, [(i + 1, f"2023-01-0{i + 5}", 200, len(rows), 4, rows, {})])
+        snapshots.land_snapshot(store, c, p)
+        snapshots.history_merge(store, step).count()
+    stepwise = Counter(map(tuple, snapshots.history_merge(store, step).collect()))
+    at_once = Counter(map(tuple, snapshots.history_merge(store, whole).collect()))
+    rebuilt = Counter(map(tuple, snapshots.history_merge(store, step, rebuild=True).collect()))
+    assert stepwise == at_once == rebuilt
+    assert sum(stepwise.values()) == 3
