@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.plans import analyses, approx, current, history, links, names, prediction, quality, rankings, serving
 from platewatch.plans import refresh as refresh_plan
-from platewatch.session import read_table, store_dir
+from platewatch.session import ensure_checkpoint_dir, read_table, store_dir
 from platewatch.sources import responses, snapshots
 from platewatch.sources.tables import TableStore
 from platewatch.streaming import inspections as inspection_streams
@@ -30,6 +30,17 @@ def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.latest_grade(_inspections(spark, source_dir))
 
 
+def _latest_shared(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-grade rows computed once and checkpointed to the shared folder.
+
+    For jobs that derive several tables from it: each branch then reads the
+    checkpoint instead of recomputing the latest day from the raw table, and
+    the cut lineage means a lost executor recomputes nothing upstream.
+    """
+    ensure_checkpoint_dir(spark)
+    return _latest(spark, source_dir).checkpoint()
+
+
 def _run_date() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
@@ -353,7 +364,7 @@ def violation_dictionary(spark: SparkSession, source_dir: str, code: str | None
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """Option lists of the seven dashboard controls."""
-    latest = _latest(spark, source_dir)
+    latest = _latest_shared(spark, source_dir)
     return serving.filter_options(
         latest, analyses.cuisine_violation_ranks(latest), analyses.violations_per_year(latest),
         analyses.top_violations_per_boro(latest), analyses.chain_violations(latest))
@@ -361,7 +372,7 @@ def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def batch_panel_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows shown for each logged dashboard panel request."""
-    latest = _latest(spark, source_dir)
+    latest = _latest_shared(spark, source_dir)
     answers = serving.panel_row_counts(
         latest, analyses.cuisine_violation_ranks(latest), analyses.violations_per_year(latest),
         analyses.violations_per_season(latest), analyses.top_violations_per_boro(latest),
