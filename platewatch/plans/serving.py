@@ -231,3 +231,14 @@ def batch_panel_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
         "request_id", "panel",
         F.when(usable, F.coalesce(F.col("shown"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("shown"),
     )
+
+
+def ordered_page(rows: DataFrame, order_by: list[str], offset: int, limit: int) -> DataFrame:
+    """One page of ``rows`` in a total order: ``limit`` rows after skipping ``offset``.
+
+    Give ``order_by`` columns that are unique together; with ties, rows at a
+    page edge can repeat or vanish between pages.  Spark plans a top-k sort
+    (``TakeOrderedAndProject``) for ``offset + limit`` rows, so each task keeps
+    only its first ``offset + limit`` rows.
+    """
+    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).offset(offset).limit(limit)

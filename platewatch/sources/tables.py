@@ -124,11 +124,23 @@ class TableStore:
         return reader.parquet(self.path(name))
 
     def dates(self, name: str) -> list[dt.date]:
-        """Dates stored for a table, ascending."""
+        """Dates stored for a table, ascending, from the partition folder names (no data is read)."""
         if not self.exists(name):
             return []
-        rows = self.read_all(name).select(self.partition_column).distinct().collect()
-        return sorted(r[0] for r in rows)
+        fs, hadoop_path = self._fs_path(self.path(name))
+        prefix = f"{self.partition_column}="
+        found = []
+        for status in fs.listStatus(hadoop_path):
+            folder = status.getPath().getName()
+            if status.isDirectory() and folder.startswith(prefix) and self._holds_data(fs, status.getPath()):
+                value = folder[len(prefix):]
+                found.append(int(value) if value.lstrip("-").isdigit() else dt.date.fromisoformat(value))
+        return sorted(found)
+
+    @staticmethod
+    def _holds_data(fs, folder) -> bool:
+        # A cleared partition can leave an empty folder behind; it holds no date.
+        return any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(folder))
 
     def latest_date(self, name: str) -> dt.date | None:
         dates = self.dates(name)

@@ -115,3 +115,10 @@ def test_invariants(spark, sf_small):
         assert table.agg(F.sum("count")).first()[0] == n
     chains = analyses.chain_violations(latest)
     assert chains.where((F.col("DistinctCount") < 2) | (F.col("DistinctCount") > F.col("TotalLocations"))).count() == 0
+
+
+def test_ordered_pages_cover_every_row_once(spark):
+    rows = spark.createDataFrame([(f"{i % 4}", i) for i in range(10)], "camis string, n int")
+    pages = [serving.ordered_page(rows, ["camis", "n"], offset, 4).collect() for offset in (0, 4, 8)]
+    assert [len(p) for p in pages] == [4, 4, 2]
+    assert sorted(r["n"] for p in pages for r in p) == list(range(10))
