@@ -29,9 +29,14 @@ NAME_STOP_WORDS: tuple[str, ...] = (
 def name_words(dba: str | Column = "dba", stop_words: tuple[str, ...] = NAME_STOP_WORDS) -> Column:
     """Lower-case words of a name without punctuation or stop words (letters of any script kept)."""
     col = F.col(dba) if isinstance(dba, str) else dba
-    cleaned = F.trim(F.regexp_replace(F.lower(col), r"[^\p{L}\p{N}]+", " "))
+    # Case folding: lower case, with the final sigma folded like any sigma.
+    folded = F.translate(F.lower(col), "ς", "σ")
+    cleaned = F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " "))
     words = F.filter(F.split(cleaned, " "), lambda w: w != F.lit(""))
-    return F.array_except(words, F.array(*[F.lit(w) for w in stop_words])) if stop_words else words
+    if not stop_words:
+        return words
+    # Filtering (not a set difference) keeps word order and repeated words.
+    return F.filter(words, lambda w: ~w.isin(*stop_words))
 
 
 def normalised_name(dba: str | Column = "dba", stop_words: tuple[str, ...] = NAME_STOP_WORDS) -> Column:

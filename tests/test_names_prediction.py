@@ -14,13 +14,14 @@ from tests.fixtures import make_inspections
 def test_name_variants_share_a_key(spark):
     # Made-up trading names.
     df = spark.createDataFrame([("Joe's Pizza, Inc.",), ("JOE'S  PIZZA",), ("joe’s pizza ",), ("The Inc",),
-                                ("Café Olé",), (None,)], "dba string")
+                                ("Café Olé",), (None,), ("PIZZA PIZZA",)], "dba string")
     keys = [r["k"] for r in df.select(names.normalised_name("dba").alias("k")).collect()]
     assert keys[0] == keys[1] == "joe s pizza"
     assert keys[2] == "joe s pizza"
     assert keys[3] == "the inc"
     assert keys[4] == "café olé"
     assert keys[5] is None
+    assert keys[6] == "pizza pizza"
 
 
 def test_chain_counts(spark):
