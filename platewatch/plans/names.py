@@ -66,12 +66,23 @@ def chain_name_normalization(inspections: DataFrame, stop_words: tuple[str, ...]
             .select("dba", "chain_key", "name_locations", "chain_variants", "chain_locations"))
 
 
+# Stand-in for a missing time when ordering a restaurant's records.
+EARLIEST = "0001-01-01 00:00:00"
+
+
 def restaurant_cuisines(inspections: DataFrame) -> DataFrame:
-    """(camis, dba, cuisine_description) as most recently recorded for each restaurant."""
+    """(camis, dba, cuisine_description) as most recently recorded for each restaurant.
+
+    Records are ordered by record time, then inspection time, then the values
+    themselves, so ties pick the same record on every run.
+    """
     rows = inspections.where(F.col("camis").isNotNull() & F.col("cuisine_description").isNotNull()
                              & F.col("dba").isNotNull())
-    latest = F.max_by(F.struct("dba", "cuisine_description"),
-                      F.struct(F.coalesce("record_date", "inspection_date"), "inspection_date"))
+    earliest = F.lit(EARLIEST).cast("timestamp_ntz")
+    latest = F.max(F.struct(
+        F.coalesce("record_date", "inspection_date", earliest).alias("recorded"),
+        F.coalesce("inspection_date", earliest).alias("inspected"),
+        F.col("cuisine_description"), F.col("dba")))
     return (rows.groupBy("camis").agg(latest.alias("r"))
             .select("camis", F.col("r.dba").alias("dba"), F.col("r.cuisine_description").alias("cuisine_description")))
 
