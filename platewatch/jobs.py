@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.plans import analyses, approx, current, history, links, names, prediction, quality, rankings, serving
 from platewatch.plans import refresh as refresh_plan
-from platewatch.session import ensure_checkpoint_dir, read_table, store_dir
+from platewatch.session import read_table, store_dir
 from platewatch.sources import responses, snapshots
 from platewatch.sources.tables import TableStore
 from platewatch.streaming import inspections as inspection_streams
@@ -31,14 +31,13 @@ def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _latest_shared(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest-grade rows computed once and checkpointed to the shared folder.
+    """Latest-grade rows computed once, written as a table in the shared folder and read back.
 
     For jobs that derive several tables from it: each branch then reads the
-    checkpoint instead of recomputing the latest day from the raw table, and
-    the cut lineage means a lost executor recomputes nothing upstream.
+    written table instead of recomputing the latest day from the raw table,
+    and the cut lineage means a lost executor recomputes nothing upstream.
     """
-    ensure_checkpoint_dir(spark)
-    return _latest(spark, source_dir).checkpoint()
+    return _write_table(spark, source_dir, "latest_grade", _latest(spark, source_dir))
 
 
 def _run_date() -> dt.date:
