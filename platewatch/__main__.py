@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files platewatch.zip -m platewatch daily_run /data/tables
+    spark-submit --py-files platewatch.zip platewatch/__main__.py daily_run /data/tables
     python -m platewatch top_violations_per_boro /data/tables --output /data/out/top --show 20
 
 The job reads the input tables from ``source_dir``; with ``--output`` its
