@@ -6,6 +6,11 @@ breaks allowed inside fields; an empty field is NULL.  Parsing runs on the
 executors with ``mapInPandas`` (Arrow batches), one body at a time, using the
 standard ``csv`` module; the resulting text fields are typed afterwards with
 Spark casts, so Python does only the splitting.
+
+Memory per task stays bounded: Arrow input batches are capped by
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so large
+page bodies arrive a few at a time, and rows leave in chunks of
+``ROWS_PER_BATCH``.
 """
 
 from __future__ import annotations

@@ -73,3 +73,18 @@ def test_snapshot_read_prunes_partitions(spark, scratch_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshot_date" in text
     assert df.count() == 3
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=st.lists(st.tuples(st.integers(0, 10**6), st.integers(1, 10**6)), min_size=1, max_size=20))
+def test_share_label_rounds_half_up(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    from platewatch.functions import share_label
+    rows = [(min(n, d), d) for n, d in pairs]
+    df = spark.createDataFrame(rows, "n long, d long")
+    got = [r["s"] for r in df.select(share_label(F.col("n"), F.col("d")).alias("s")).collect()]
+    want = [f"{(Decimal(100 * n) / Decimal(d)).quantize(Decimal('0.1'), rounding=ROUND_HALF_UP)}%" for n, d in rows]
+    assert got == want
