@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.plans import analyses
-from platewatch.sources.tables import PARTITION_COLUMN, TableStore, _as_date
+from platewatch.sources.tables import PARTITION_COLUMN, TableStore, as_date
 
 FACT_TABLE = "inspections"
 LATEST_TABLE = "latest_grade"
@@ -106,7 +106,7 @@ def refresh(
     it the fact table already stored for the date is used.  With ``resume``,
     tables already derived from the current fact load are kept.
     """
-    day = _as_date(snapshot_date)
+    day = as_date(snapshot_date)
     log = RefreshLog(store)
     done = log.entries(day) if resume else {}
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 PARTITION_COLUMN = "snapshot_date"
 
 
-def _as_date(value: str | dt.date) -> dt.date:
+def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
@@ -71,7 +71,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, snapshot_date: str | dt.date) -> int:
         """Replace the ``snapshot_date`` partition of ``name`` with ``df``; return its rows."""
-        day = _as_date(snapshot_date)
+        day = as_date(snapshot_date)
         observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         staged = df.observe(observation, F.count(F.lit(1)).alias("rows")).withColumn(
             self.partition_column, F.lit(day))
@@ -95,7 +95,7 @@ class TableStore:
 
     def clear(self, name: str, schema_of: DataFrame, value: str | dt.date | int) -> None:
         """Empty one partition of a table (used when a re-run of that date has no rows)."""
-        self._clear_partition(name, schema_of, value if isinstance(value, int) else _as_date(value))
+        self._clear_partition(name, schema_of, value if isinstance(value, int) else as_date(value))
 
     def _clear_partition(self, name: str, df: DataFrame, day: dt.date | int) -> None:
         """Empty one partition of a table through a static partition overwrite."""
@@ -148,7 +148,7 @@ class TableStore:
 
     def read(self, name: str, snapshot_date: str | dt.date | None = None) -> DataFrame:
         """One date of a table (the greatest by default), without the date column."""
-        day = _as_date(snapshot_date) if snapshot_date is not None else self.latest_date(name)
+        day = as_date(snapshot_date) if snapshot_date is not None else self.latest_date(name)
         if day is None:
             raise FileNotFoundError(f"table {name!r} has no data under {self.root}")
         return (self.read_all(name)
