@@ -15,6 +15,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Batch jobs need no web UI; stage and task times are in the event log.
+    "spark.ui.enabled": "false",
 }
 
 
