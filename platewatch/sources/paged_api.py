@@ -10,6 +10,11 @@ Spark's retries, the read) rather than being skipped.  Land the result once
 (for example with ``SnapshotStore.land``): every action on the DataFrame
 fetches again.
 
+Options: ``page_size`` (rows per request), ``order`` (give a unique
+ordering to avoid rows repeating or vanishing at page edges),
+``max_concurrent_pages`` (at most this many requests at once),
+``pause_seconds`` (wait after each page) and ``app_token``.
+
 Fetching is pluggable: the ``fetcher`` option names an importable function
 ``fetch(url, params, headers) -> (status, text)``; the default uses HTTP GET.
 """
@@ -66,9 +71,11 @@ class PageFailedError(RuntimeError):
 
 
 class PagePartition(InputPartition):
-    def __init__(self, offset: int, limit: int, expected: int):
-        super().__init__(offset)
-        self.offset, self.limit, self.expected = offset, limit, expected
+    """Pages one task fetches in turn: (offset, limit, expected rows) each."""
+
+    def __init__(self, index: int, pages: list[tuple[int, int, int]]):
+        super().__init__(index)
+        self.pages = pages
 
 
 class InspectionPagesReader(DataSourceReader):
@@ -77,6 +84,8 @@ class InspectionPagesReader(DataSourceReader):
         self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
         self.order = options.get("order", "camis")
         self.pause = float(options.get("pause_seconds", "0"))
+        cap = options.get("max_concurrent_pages")
+        self.max_concurrent = int(cap) if cap else None
         self.fetcher_name = options.get("fetcher")
         token = options.get("app_token")
         self.headers = {"X-App-Token": token} if token else {}
@@ -96,27 +105,32 @@ class InspectionPagesReader(DataSourceReader):
         return count
 
     def partitions(self):
-        return [PagePartition(offset, self.page_size, min(self.page_size, self.count - offset))
-                for offset in range(0, self.count, self.page_size)]
+        pages = [(offset, self.page_size, min(self.page_size, self.count - offset))
+                 for offset in range(0, self.count, self.page_size)]
+        # With a cap, pages are dealt round-robin to at most that many tasks,
+        # so no more requests than that reach the API at once.
+        slots = len(pages) if not self.max_concurrent else min(len(pages), self.max_concurrent)
+        return [PagePartition(i, pages[i::slots]) for i in range(slots)]
 
     def read(self, partition: PagePartition | None):
         if partition is None:
             # An empty source plans no pages; Spark still runs one empty task.
             return
-        params = {"$limit": str(partition.limit), "$offset": str(partition.offset), "$order": self.order}
-        status, text = _load_fetcher(self.fetcher_name)(self.endpoint, params, self.headers)
-        if status != 200:
-            raise PageFailedError(f"page at offset {partition.offset} answered {status}")
-        records = split_records(text)
-        if records is None:
-            raise PageFailedError(f"page at offset {partition.offset} is not a CSV page of the source columns")
-        if len(records) != partition.expected:
-            raise PageFailedError(
-                f"page at offset {partition.offset} holds {len(records)} rows, expected {partition.expected}")
-        for record in records:
-            yield tuple(_typed(name, value) for name, value in zip(SOURCE_COLUMNS, record))
-        if self.pause:
-            time.sleep(self.pause)
+        fetch = _load_fetcher(self.fetcher_name)
+        for offset, limit, expected in partition.pages:
+            params = {"$limit": str(limit), "$offset": str(offset), "$order": self.order}
+            status, text = fetch(self.endpoint, params, self.headers)
+            if status != 200:
+                raise PageFailedError(f"page at offset {offset} answered {status}")
+            records = split_records(text)
+            if records is None:
+                raise PageFailedError(f"page at offset {offset} is not a CSV page of the source columns")
+            if len(records) != expected:
+                raise PageFailedError(f"page at offset {offset} holds {len(records)} rows, expected {expected}")
+            for record in records:
+                yield tuple(_typed(name, value) for name, value in zip(SOURCE_COLUMNS, record))
+            if self.pause:
+                time.sleep(self.pause)
 
 
 class InspectionPagesSource(DataSource):

@@ -44,3 +44,12 @@ def test_failed_or_short_page_fails_the_read(spark, scratch_dir, extra):
 def test_failed_count_fails_before_any_page(spark, scratch_dir):
     with pytest.raises(Exception):
         _read(spark, _api(scratch_dir, 10, count_status=500)).collect()
+
+
+def test_concurrency_cap_groups_pages(spark, scratch_dir):
+    paged_api.register(spark)
+    df = (spark.read.format("inspection_pages").option("endpoint", _api(scratch_dir, 10))
+          .option("page_size", "2").option("max_concurrent_pages", "2")
+          .option("fetcher", "tests.fake_inspection_api:fetch").load())
+    assert df.rdd.getNumPartitions() == 2
+    assert sorted(r["dba"] for r in df.collect()) == sorted(f"DINER {i}" for i in range(10))
