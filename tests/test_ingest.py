@@ -202,3 +202,22 @@ def test_history_merge_incremental_equals_all_at_once(spark, scratch_dir):
     rebuilt = Counter(map(tuple, snapshots.history_merge(store, step, rebuild=True).collect()))
     assert stepwise == at_once == rebuilt
     assert sum(stepwise.values()) == 3
+
+
+def test_failed_refresh_leaves_previous_tables_readable(spark, scratch_dir):
+    rows = [source_row(i) for i in range(9)]
+    counts, pages = run_tables(spark, [(1, "2023-01-05", 200, 9, 4, rows, {})])
+    facts = responses.paged_ingest(counts, pages).drop("extract_id", "scrape_date")
+    store = TableStore(spark, scratch_dir)
+    before = {r["table_name"]: r["rows"] for r in refresh_plan.refresh(spark, store, "2023-01-05", facts).collect()}
+    snapshot = Counter(map(tuple, store.read("chain_violations").collect()))
+    original = refresh_plan.SUMMARY_BUILDERS["chain_violations"]
+    refresh_plan.SUMMARY_BUILDERS["chain_violations"] = lambda df: df.select(F.raise_error(F.lit("boom")).alias("x"))
+    try:
+        with pytest.raises(Exception):
+            refresh_plan.refresh(spark, store, "2023-01-05", facts, resume=False)
+    finally:
+        refresh_plan.SUMMARY_BUILDERS["chain_violations"] = original
+    assert Counter(map(tuple, store.read("chain_violations").collect())) == snapshot
+    for name, n in before.items():
+        assert store.read(name).count() == n
