@@ -150,7 +150,12 @@ class TableStore:
         """One date of a table (the greatest by default), without the date column."""
         day = as_date(snapshot_date) if snapshot_date is not None else self.latest_date(name)
         if day is None:
-            raise FileNotFoundError(f"table {name!r} has no data under {self.root}")
+            schema = self._saved_schema(name) if self.exists(name) else None
+            if schema is None:
+                raise FileNotFoundError(f"table {name!r} has no data under {self.root}")
+            # Written before, but every date is empty: an empty table of the same columns.
+            empty = self.spark.createDataFrame([], schema)
+            return empty.drop(self.partition_column)
         return (self.read_all(name)
                 .where(F.col(self.partition_column) == F.lit(day))
                 .drop(self.partition_column))
