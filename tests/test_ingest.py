@@ -221,3 +221,13 @@ def test_failed_refresh_leaves_previous_tables_readable(spark, scratch_dir):
     assert Counter(map(tuple, store.read("chain_violations").collect())) == snapshot
     for name, n in before.items():
         assert store.read(name).count() == n
+
+
+def test_active_and_archived_snapshots(spark, scratch_dir):
+    store = snapshots.SnapshotStore(spark, scratch_dir)
+    counts, pages = run_tables(spark, [(1, "2023-01-05", 200, 3, 4, [source_row(i) for i in range(3)], {}),
+                                       (2, "2023-01-06", 200, 2, 4, [source_row(i) for i in range(2)], {})])
+    snapshots.land_snapshot(store, counts, pages)
+    assert store.active_date() == dt.date(2023, 1, 6)
+    assert store.read().count() == 2
+    assert {r["scrape_date"] for r in store.archived().collect()} == {dt.date(2023, 1, 5)}
