@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.functions import inspection_day, is_real_inspection, month_start, season_of_month
+from platewatch.functions import is_real_inspection, month_start, season_of_month
 from platewatch.operators import count_and_rank, inspection_days, real_inspection_rows
 from platewatch.schema import (
     INITIAL_INSPECTION_TYPES,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from platewatch.functions import marker_color, season_of_month, share_label, tooltip
 from platewatch.operators import rank_by_count
 from platewatch.plans import analyses, serving
-from tests.fixtures import latest_case_table, make_inspections, ts
+from tests.fixtures import latest_case_table, make_inspections
 
 
 def test_tie_at_the_cut_and_share_denominator(spark):
