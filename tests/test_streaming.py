@@ -110,3 +110,31 @@ def test_page_landing_stream_restarts_to_batch_result(spark, sf_mid, scratch_dir
     final = landing.run(typed_stream(), checkpoint)
     batch = snapshots.land_snapshot(snapshots.SnapshotStore(spark, os.path.join(scratch_dir, "batch")), counts, pages)
     assert Counter(map(tuple, final.collect())) == Counter(map(tuple, batch.collect()))
+
+
+def test_later_graded_day_replaces_kept_rows(spark, scratch_dir):
+    from tests.fixtures import make_inspections, ts
+    state = streams.LatestGradeStream(spark, os.path.join(scratch_dir, "state"), buckets=2)
+    re_insp = "Cycle Inspection / Re-inspection"
+
+    def rows(*specs):
+        # Made-up rows: (camis, day, grade, code).
+        return make_inspections(spark, [{"camis": c, "inspection_date": ts(d), "inspection_type": re_insp,
+                                          "grade": g, "violation_code": v, "score": 10} for c, d, g, v in specs])
+
+    def kept():
+        return sorted((r["camis"], str(r["inspection_date"]), r["violation_code"]) for r in state.latest_grade().collect())
+
+    state.apply_batch(rows(("1", "2023-01-01 00:00:00", "A", "04L")), 0)
+    assert kept() == [("1", "2023-01-01", "04L")]
+    # An ungraded row of a later day waits; the graded day stays.
+    state.apply_batch(rows(("1", "2023-05-01 09:00:00", None, "10F")), 1)
+    assert kept() == [("1", "2023-01-01", "04L")]
+    # The later day gets its grade: it replaces the kept rows, the waiting row included.
+    state.apply_batch(rows(("1", "2023-05-01 15:00:00", "B", "02B")), 2)
+    assert kept() == [("1", "2023-05-01", "02B"), ("1", "2023-05-01", "10F")]
+    # A late row of an older day changes nothing.
+    state.apply_batch(rows(("1", "2022-01-01 00:00:00", "C", "08A")), 3)
+    assert kept() == [("1", "2023-05-01", "02B"), ("1", "2023-05-01", "10F")]
+    top = {(r["violation_code"], r["boro"]): r["count"] for r in state.top_violations_per_boro().collect()}
+    assert top == {("02B", None): 1, ("10F", None): 1}
