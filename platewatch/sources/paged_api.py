@@ -24,16 +24,22 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from platewatch.schema import DEFAULT_PAGE_SIZE, INTEGER_COLUMNS, SOURCE_COLUMNS, TIMESTAMP_COLUMNS
 from platewatch.sources.pages import split_records
 
+# The reader runs on executors; ship this module by value so they need no
+# installed copy of the package (a custom fetcher must still be importable).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SCHEMA_DDL = ", ".join(
     f"`{c}` {'timestamp_ntz' if c in TIMESTAMP_COLUMNS else 'int' if c in INTEGER_COLUMNS else 'string'}"
     for c in SOURCE_COLUMNS)
