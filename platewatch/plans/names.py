@@ -55,9 +55,11 @@ def chain_name_normalization(inspections: DataFrame, stop_words: tuple[str, ...]
     ``chain_variants`` (distinct raw names sharing the key) and
     ``chain_locations`` (distinct restaurants under any of them).
     """
-    named = (inspections.where(F.col("dba").isNotNull() & F.col("camis").isNotNull())
-             .select("dba", "camis").distinct()
-             .withColumn("chain_key", normalised_name("dba", stop_words)))
+    pairs = (inspections.where(F.col("dba").isNotNull() & F.col("camis").isNotNull())
+             .select("dba", "camis").distinct())
+    # Each distinct name is normalised once, then joined back to its restaurants.
+    keys = pairs.select("dba").distinct().withColumn("chain_key", normalised_name("dba", stop_words))
+    named = pairs.join(keys, on="dba", how="inner")
     per_name = named.groupBy("dba", "chain_key").agg(F.count(F.lit(1)).alias("name_locations"))
     per_key = named.groupBy("chain_key").agg(
         F.count_distinct("dba").alias("chain_variants"),
