@@ -22,7 +22,7 @@ from platewatch.schema import (
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewatch.operators.components import connected_components
 
-PHONE_PATTERN = r"^[0-9]{10}$"
+PHONE_PATTERN = r"^[0-9]{10}\z"
 
 
 def _field(c: str) -> Column:
