@@ -29,11 +29,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), dest="parameters",
+                        help="a parameter of the job, such as scrape_date 2026-01-05 or boro Queens")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    result = getattr(jobs, args.job)(spark, args.source_dir, **dict(args.parameters))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show:

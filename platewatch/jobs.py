@@ -10,17 +10,20 @@ under the shared folder named by ``spark.checkpoint.dir`` (see
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.plans import analyses, approx, current, history, links, names, prediction, quality, rankings, serving
 from platewatch.plans import refresh as refresh_plan
-from platewatch.session import read_table, store_dir
+from platewatch.session import read_table, store_dir, stream_path, table_fingerprint
 from platewatch.sources import responses, snapshots
 from platewatch.sources.tables import TableStore
 from platewatch.streaming import inspections as inspection_streams
 from platewatch.streaming import pages as page_streams
 
+log = logging.getLogger(__name__)
+
 
 def _inspections(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "inspections")
@@ -114,17 +117,15 @@ def refresh_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resume today's refresh, rebuilding only tables not derived from the stored fact load.
+    """Resume today's refresh, rebuilding only what the stored load of the inspections table lacks.
 
-    The first call of a day loads the fact table; later calls (after a stop at
-    any point) finish the remaining tables and end with the tables of one
-    clean run.
+    After a stop at any point the remaining tables are finished, and the result is
+    that of one clean run.  If the inspections table has changed since, everything
+    is built from the new one.
     """
     store = TableStore(spark, store_dir(spark, source_dir, "refresh"))
-    day = _run_date()
-    done = refresh_plan.RefreshLog(store).entries(day)
-    source = None if refresh_plan.FACT_TABLE in done else _inspections(spark, source_dir)
-    return refresh_plan.refresh(spark, store, day, inspections=source, resume=True)
+    return refresh_plan.refresh(spark, store, _run_date(), inspections=_inspections(spark, source_dir), resume=True,
+                                load_id=table_fingerprint(spark, source_dir, "inspections"))
 
 
 # --- current state of restaurants and chains ---------------------------------
@@ -423,11 +424,11 @@ def snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reload the fact table from the active snapshot and return it."""
+    """Reload the fact table from the active snapshot, log its row count and return it."""
     store = _landed_store(spark, source_dir)
     _, tables = _ingest_stores(spark, source_dir)
-    day = store.snapshots.latest_date(snapshots.SNAPSHOT_TABLE)
-    snapshots.load_fact_table(store, tables, day)
+    day = store.active_date()
+    log.info("loaded %d rows of %s", snapshots.load_fact_table(store, tables, day), day)
     return tables.read(snapshots.FACT_TABLE, day)
 
 
@@ -471,7 +472,7 @@ def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
 def _latest_stream(spark: SparkSession, source_dir: str) -> inspection_streams.LatestGradeStream:
     root = _stream_root(spark, source_dir, "latest")
     state = inspection_streams.LatestGradeStream(spark, f"{root}/state")
-    stream = inspection_streams.read_inspection_stream(spark, source_dir, "inspections.parquet")
+    stream = inspection_streams.read_inspection_stream(spark, stream_path(source_dir, "inspections"))
     state.run(stream, f"{root}/checkpoint")
     return state
 
@@ -489,7 +490,7 @@ def streaming_top_violations_per_boro(spark: SparkSession, source_dir: str) -> D
 def streaming_violation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running violation counts per borough, code and month from the inspection stream."""
     root = _stream_root(spark, source_dir, "counts")
-    stream = inspection_streams.read_inspection_stream(spark, source_dir, "inspections.parquet")
+    stream = inspection_streams.read_inspection_stream(spark, stream_path(source_dir, "inspections"))
     return inspection_streams.streaming_violation_counts(stream, f"{root}/counts", f"{root}/checkpoint")
 
 
@@ -497,8 +498,8 @@ def streaming_page_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land whole scraper runs from response streams (restartable) and return the store."""
     root = _stream_root(spark, source_dir, "pages")
     counts, pages = _responses(spark, source_dir)
-    stream = page_streams.read_response_streams(spark, source_dir, "count_responses.parquet",
-                                                "page_responses.parquet", counts.schema, pages.schema)
+    stream = page_streams.read_response_streams(spark, stream_path(source_dir, "count_responses"),
+                                                stream_path(source_dir, "page_responses"), counts.schema, pages.schema)
     return page_streams.PageLandingStream(spark, f"{root}/state").run(stream, f"{root}/checkpoint")
 
 
@@ -514,6 +515,15 @@ def cuisine_reclassification(spark: SparkSession, source_dir: str) -> DataFrame:
     return names.cuisine_reclassification(_inspections(spark, source_dir))
 
 
+def cuisine_correction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the inspections with corrected cuisines; the cuisine ranking from them beside the earlier one."""
+    inspections = _inspections(spark, source_dir)
+    refiled = inspections.withColumn("cuisine_description", names.corrected_cuisine(names.CUISINE_CORRECTIONS))
+    corrected = _write_table(spark, source_dir, "corrected_inspections", refiled)
+    return names.cuisine_correction(analyses.cuisine_violation_ranks(analyses.latest_grade(inspections)),
+                                    analyses.cuisine_violation_ranks(analyses.latest_grade(corrected)))
+
+
 def grade_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted grade of each restaurant's next graded inspection."""
     return prediction.grade_prediction(_inspections(spark, source_dir))

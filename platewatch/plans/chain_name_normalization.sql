@@ -1,9 +1,9 @@
--- Chain key: case folded (final sigma as sigma), punctuation to blanks, stop words dropped (all words kept if none remain).
+-- Chain key: case folded (final sigma as sigma), apostrophes and dots removed, other punctuation to blanks, stop words dropped (all words kept if none remain).
 WITH named AS (
   SELECT DISTINCT dba, camis FROM inspections WHERE dba IS NOT NULL AND camis IS NOT NULL
 ), keyed AS (
   SELECT dba, camis,
-         list_filter(string_split(trim(regexp_replace(replace(lower(dba), 'ς', 'σ'), '[^\p{L}\p{N}]+', ' ', 'g')), ' '), lambda w: w <> '') AS words
+         list_filter(string_split(trim(regexp_replace(regexp_replace(replace(lower(dba), 'ς', 'σ'), '[''’‘`.]', '', 'g'), '[^\p{L}\p{M}\p{N}]+', ' ', 'g')), ' '), lambda w: w <> '') AS words
   FROM named
 ), chained AS (
   SELECT dba, camis,

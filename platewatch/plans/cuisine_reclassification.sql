@@ -1,4 +1,4 @@
--- Restaurants whose name holds a word that marks another cuisine (support >= 5, share >= 0.75).
+-- Restaurants to refile: Pizza counts as Italian, and a name word marks a cuisine (3 chains or more, share >= 0.75).
 WITH rows AS (
   SELECT camis, dba, cuisine_description,
          coalesce(record_date, inspection_date, TIMESTAMP '0001-01-01 00:00:00') AS recorded,
@@ -9,29 +9,36 @@ WITH rows AS (
   SELECT camis, arg_max(dba, (recorded, inspected, cuisine_description, dba)) AS dba,
          arg_max(cuisine_description, (recorded, inspected, cuisine_description, dba)) AS cuisine_description
   FROM rows GROUP BY camis
-), words AS (
-  SELECT camis, dba, cuisine_description, unnest(list_distinct(list_filter(
-           string_split(trim(regexp_replace(replace(lower(dba), 'ς', 'σ'), '[^\p{L}\p{N}]+', ' ', 'g')), ' '),
-           lambda w: w <> '' AND w NOT IN ('a', 'an', 'and', 'at', 'co', 'company', 'corp', 'corporation', 'inc',
-                                          'incorporated', 'llc', 'ltd', 'of', 'the')))) AS word
+), named AS (
+  SELECT *, CASE cuisine_description WHEN 'Pizza' THEN 'Italian' ELSE cuisine_description END AS refiled,
+         list_filter(string_split(trim(regexp_replace(regexp_replace(replace(lower(dba), 'ς', 'σ'), '[''’‘`.]', '', 'g'), '[^\p{L}\p{M}\p{N}]+', ' ', 'g')), ' '), lambda w: w <> '') AS every
   FROM latest
+), keyed AS (
+  SELECT *, list_filter(every, lambda w: w NOT IN ('a', 'an', 'and', 'at', 'co', 'company', 'corp', 'corporation', 'inc',
+                                                'incorporated', 'llc', 'ltd', 'of', 'the')) AS kept
+  FROM named
+), words AS (
+  SELECT camis, refiled, array_to_string(CASE WHEN len(kept) > 0 THEN kept ELSE every END, ' ') AS chain,
+         unnest(list_distinct(kept)) AS word
+  FROM keyed
 ), per_cuisine AS (
-  SELECT word, cuisine_description, count(*) AS n,
-         sum(count(*)) OVER (PARTITION BY word) AS support,
-         row_number() OVER (PARTITION BY word ORDER BY count(*) DESC, cuisine_description) AS top
-  FROM words WHERE length(word) >= 3
-  GROUP BY word, cuisine_description
+  SELECT word, refiled, count(DISTINCT chain) AS n,
+         sum(count(DISTINCT chain)) OVER (PARTITION BY word) AS support,
+         row_number() OVER (PARTITION BY word ORDER BY count(DISTINCT chain) DESC, refiled) AS top
+  FROM words GROUP BY word, refiled
 ), markers AS (
-  SELECT word, cuisine_description AS marker_cuisine, support, n / support AS share
-  FROM per_cuisine WHERE top = 1 AND support >= 5 AND n >= 0.75 * support
-), hits AS (
-  SELECT w.camis, w.dba, w.cuisine_description, m.marker_cuisine, m.word, m.support, m.share
+  SELECT word, refiled AS marker_cuisine, support, n / support AS share
+  FROM per_cuisine WHERE top = 1 AND support >= 3 AND n >= 0.75 * support
+), best AS (
+  SELECT w.camis, arg_max(marker_cuisine, (m.share, m.support, m.word)) AS marker_cuisine,
+         arg_max(m.word, (m.share, m.support, m.word)) AS word,
+         arg_max(m.support, (m.share, m.support, m.word)) AS support,
+         arg_max(m.share, (m.share, m.support, m.word)) AS share
   FROM words w JOIN markers m ON w.word = m.word
-  WHERE m.marker_cuisine <> w.cuisine_description
+  WHERE m.marker_cuisine <> w.refiled
+  GROUP BY w.camis
 )
-SELECT camis, dba, cuisine_description,
-       arg_max(marker_cuisine, (share, support, word)) AS suggested_cuisine,
-       arg_max(word, (share, support, word)) AS word,
-       arg_max(support, (share, support, word)) AS support,
-       arg_max(share, (share, support, word)) AS share
-FROM hits GROUP BY camis, dba, cuisine_description
+SELECT k.camis, k.dba, k.cuisine_description, coalesce(b.marker_cuisine, k.refiled) AS suggested_cuisine,
+       b.word, b.support, b.share
+FROM keyed k LEFT JOIN best b ON k.camis = b.camis
+WHERE coalesce(b.marker_cuisine, k.refiled) <> k.cuisine_description

@@ -1,4 +1,4 @@
--- Most frequent next letter grade per (grade, score band), backing off to grade, then overall (support >= 20).
+-- Most frequent next letter grade per (grade, score band), backing off to grade, then overall (support >= 20 for the first two).
 WITH days AS (
   SELECT camis, CAST(inspection_date AS DATE) AS day, min(grade) AS grade,
          CASE WHEN max(score) IS NULL THEN 'unknown' WHEN max(score) <= 13 THEN '0-13'
@@ -28,7 +28,7 @@ WITH days AS (
     SELECT next_grade, count(*) AS n, sum(count(*)) OVER () AS support,
            row_number() OVER (ORDER BY count(*) DESC, next_grade) AS pick
     FROM pairs WHERE next_grade IS NOT NULL GROUP BY next_grade)
-  WHERE pick = 1 AND support >= 20
+  WHERE pick = 1
 )
 SELECT c.camis, c.day AS last_graded_day, c.grade AS last_grade, c.band AS score_band,
        coalesce(s.next_grade, g.next_grade, o.next_grade) AS predicted_grade,

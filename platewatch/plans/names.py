@@ -1,16 +1,15 @@
 """Trading-name normalisation and cuisine reclassification.
 
-Names are compared after folding case, turning punctuation into blanks,
-collapsing blanks and dropping stop words, all with built-in string and array
+Names are compared after folding case, removing apostrophes and dots, turning other
+punctuation into blanks, collapsing blanks and dropping stop words, all with built-in string and array
 functions.  Grouping on the normalised key is a partial-aggregated group-by,
 so a chain with very many locations is combined map-side.
 
-Cuisine reclassification is learned from the data: a name word is a cuisine
-marker when most restaurants whose name holds it share one cuisine (for
-example ``pizza`` or ``pizzeria``).  A restaurant whose name holds a strong
-marker but is filed under another cuisine gets that cuisine as a suggestion.
-Every aggregate is keyed by word and cuisine, bounded by the vocabulary of
-names and the cuisine list, and the marker table joins back on the word.
+Cuisine reclassification starts from known corrections (pizza places belong under
+Italian) and learns the rest from the data: a name word is a cuisine marker when
+most chains whose name holds it share one cuisine.  Chains are counted, not
+restaurants, so one large chain marks nothing.  Every aggregate is keyed by word and
+cuisine, bounded by the vocabulary of names and the cuisine list.
 """
 
 from __future__ import annotations
@@ -26,12 +25,26 @@ NAME_STOP_WORDS: tuple[str, ...] = (
 )
 
 
+# Cuisines filed apart from the one they belong to.
+CUISINE_CORRECTIONS: dict[str, str] = {"Pizza": "Italian"}
+
+
+def corrected_cuisine(corrections: dict[str, str], c: str = "cuisine_description") -> Column:
+    """The right cuisine where ``corrections`` names the filed one; each is applied once."""
+    right = F.lit(None).cast("string")
+    for filed, cuisine in corrections.items():
+        right = F.when(F.col(c) == filed, F.lit(cuisine)).otherwise(right)
+    return F.coalesce(right, F.col(c))
+
+
 def name_words(dba: str | Column = "dba", stop_words: tuple[str, ...] = NAME_STOP_WORDS) -> Column:
     """Lower-case words of a name without punctuation or stop words (letters of any script kept)."""
     col = F.col(dba) if isinstance(dba, str) else dba
     # Case folding: lower case, with the final sigma folded like any sigma.
     folded = F.translate(F.lower(col), "ς", "σ")
-    cleaned = F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " "))
+    joined = F.regexp_replace(folded, "['\u2019\u2018`.]", "")
+    # Combining marks belong to their letter in many scripts.
+    cleaned = F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}]+", " "))
     words = F.filter(F.split(cleaned, " "), lambda w: w != F.lit(""))
     if not stop_words:
         return words
@@ -89,39 +102,46 @@ def restaurant_cuisines(inspections: DataFrame) -> DataFrame:
             .select("camis", F.col("r.dba").alias("dba"), F.col("r.cuisine_description").alias("cuisine_description")))
 
 
-def cuisine_markers(restaurants: DataFrame, min_support: int = 5, min_share: float = 0.75,
-                    min_length: int = 3) -> DataFrame:
-    """Name words that point to one cuisine: (word, marker_cuisine, support, share)."""
-    words = (restaurants.select("camis", "cuisine_description", F.explode(F.array_distinct(name_words("dba"))).alias("word"))
-             .where(F.length("word") >= min_length))
-    per_cuisine = words.groupBy("word", "cuisine_description").agg(F.count(F.lit(1)).alias("n"))
+def cuisine_markers(words: DataFrame, min_chains: int = 3, min_share: float = 0.75) -> DataFrame:
+    """Name words that point to one cuisine: (word, marker_cuisine, support, share), in chains."""
+    per_cuisine = words.groupBy("word", "refiled").agg(F.count_distinct("chain").alias("n"))
     by_word = Window.partitionBy("word")
     ranked = (per_cuisine
               .withColumn("support", F.sum("n").over(by_word))
-              .withColumn("top", F.row_number().over(by_word.orderBy(F.col("n").desc(), F.col("cuisine_description")))))
-    return (ranked.where((F.col("top") == 1) & (F.col("support") >= min_support)
+              .withColumn("top", F.row_number().over(by_word.orderBy(F.col("n").desc(), F.col("refiled")))))
+    return (ranked.where((F.col("top") == 1) & (F.col("support") >= min_chains)
                          & (F.col("n") >= F.lit(min_share) * F.col("support")))
-            .select("word", F.col("cuisine_description").alias("marker_cuisine"), "support",
+            .select("word", F.col("refiled").alias("marker_cuisine"), "support",
                     (F.col("n") / F.col("support")).alias("share")))
 
 
-def cuisine_reclassification(inspections: DataFrame, min_support: int = 5, min_share: float = 0.75) -> DataFrame:
-    """Restaurants whose name marks a different cuisine than the one they are filed under.
+def cuisine_reclassification(inspections: DataFrame, min_chains: int = 3, min_share: float = 0.75,
+                             corrections: dict[str, str] | None = None) -> DataFrame:
+    """Restaurants that belong under another cuisine than the one they are filed under.
 
     One row per such restaurant: camis, dba, cuisine_description (as filed),
-    suggested_cuisine, the marker ``word`` with its ``support`` (restaurants
-    whose name holds it) and ``share`` (of them filed under the suggestion).
-    The strongest marker wins when a name holds several.
+    suggested_cuisine and, where a name word led to it, that marker ``word`` with its
+    ``support`` (chains whose name holds it) and ``share`` (of them under the
+    suggestion).  The strongest marker wins; without one the known corrections apply.
     """
-    restaurants = restaurant_cuisines(inspections)
-    markers = cuisine_markers(restaurants, min_support, min_share)
-    words = restaurants.select("camis", "dba", "cuisine_description",
+    known = CUISINE_CORRECTIONS if corrections is None else corrections
+    restaurants = restaurant_cuisines(inspections).withColumn("refiled", corrected_cuisine(known))
+    words = restaurants.select("camis", "refiled", normalised_name("dba").alias("chain"),
                                F.explode(F.array_distinct(name_words("dba"))).alias("word"))
-    hits = (words.join(markers, on="word", how="inner")
-            .where(F.col("marker_cuisine") != F.col("cuisine_description")))
-    best = F.max_by(F.struct("marker_cuisine", "word", "support", "share"),
-                    F.struct("share", "support", F.col("word")))
-    return (hits.groupBy("camis", "dba", "cuisine_description").agg(best.alias("b"))
-            .select("camis", "dba", "cuisine_description", F.col("b.marker_cuisine").alias("suggested_cuisine"),
-                    F.col("b.word").alias("word"), F.col("b.support").alias("support"),
-                    F.col("b.share").alias("share")))
+    hits = (words.join(cuisine_markers(words, min_chains, min_share), on="word")
+            .where(F.col("marker_cuisine") != F.col("refiled")))
+    best = F.max_by(F.struct("marker_cuisine", "word", "support", "share"), F.struct("share", "support", F.col("word")))
+    return (restaurants.join(hits.groupBy("camis").agg(best.alias("b")), on="camis", how="left")
+            .withColumn("suggested_cuisine", F.coalesce("b.marker_cuisine", "refiled"))
+            .where(F.col("suggested_cuisine") != F.col("cuisine_description"))
+            .select("camis", "dba", "cuisine_description", "suggested_cuisine", F.col("b.word").alias("word"),
+                    F.col("b.support").alias("support"), F.col("b.share").alias("share")))
+
+
+def cuisine_correction(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The cuisine ranking ``after`` a correction with each pair's count and rank ``before`` it."""
+    keys = ["cuisine_description", "violation_code"]
+    old = before.select(*(F.col(k).alias(f"old_{k}") for k in keys), F.col("count").alias("count_before"),
+                        F.col("rank").alias("rank_before"))
+    same = F.col(keys[0]).eqNullSafe(F.col(f"old_{keys[0]}")) & F.col(keys[1]).eqNullSafe(F.col(f"old_{keys[1]}"))
+    return after.join(old, same, "left").select(*keys, "count", "rank", "count_before", "rank_before")

@@ -4,7 +4,7 @@ The model is a table of observed transitions: from each letter-graded
 inspection day of a restaurant to its next one, counted by the features of
 the earlier day (its grade and score band).  The prediction for a state is
 its most frequent next grade, backing off to the grade alone and then to
-all transitions when a state was seen fewer than ``min_support`` times.
+all transitions, however few, when a state was seen fewer than ``min_support`` times.
 Training, scoring and evaluation are group-bys and equi-joins on the small
 state key; per-restaurant ordering windows over graded days, one row per
 restaurant and day.
@@ -61,16 +61,16 @@ def fit(pairs: DataFrame, min_support: int = 20) -> dict[str, DataFrame]:
     """Most frequent next grade per state, per grade alone, and overall, with probabilities."""
     seen = pairs.where(F.col("next_grade").isNotNull())
 
-    def table(keys: list[str]) -> DataFrame:
+    def table(keys: list[str], least: int = min_support) -> DataFrame:
         counted = seen.groupBy(*keys, "next_grade").agg(F.count(F.lit(1)).alias("n"))
         window = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
         return (counted.withColumn("support", F.sum("n").over(window))
                 .withColumn("pick", F.row_number().over(window.orderBy(F.col("n").desc(), F.col("next_grade"))))
-                .where((F.col("pick") == 1) & (F.col("support") >= min_support))
+                .where((F.col("pick") == 1) & (F.col("support") >= least))
                 .select(*keys, F.col("next_grade").alias("predicted_grade"),
                         (F.col("n") / F.col("support")).alias("probability")))
 
-    return {"state": table(["grade", "band"]), "grade": table(["grade"]), "overall": table([])}
+    return {"state": table(["grade", "band"]), "grade": table(["grade"]), "overall": table([], 1)}
 
 
 def predict(states: DataFrame, model: dict[str, DataFrame]) -> DataFrame:

@@ -7,27 +7,23 @@ a lost executor never recomputes upstream tables, and each table is replaced
 whole for its date (see ``TableStore``): a failed refresh leaves the previous
 tables readable.
 
-Restarting.  After every table commits, one row is appended to a small
-refresh log naming the table, its row count and the fact-table load it was
-derived from.  A resumed refresh skips tables already derived from the
-current fact load and rebuilds the rest; a table whose write was cut short
-has no log row and is rebuilt.  Either way the stored tables end up those of
-one clean run, never a mix of two loads.
+Restarting.  Every stored table carries the id of the fact-table load it was
+derived from, published in the same step as its data.  A resumed refresh keeps
+the tables that come from the current load and rebuilds the others, so a stop at
+any point ends in the tables of one clean run, never a mix of two loads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platewatch.plans import analyses
-from platewatch.sources.tables import PARTITION_COLUMN, TableStore, as_date
+from platewatch.sources.tables import TableStore, as_date
 
 FACT_TABLE = "inspections"
 LATEST_TABLE = "latest_grade"
@@ -39,42 +35,6 @@ SUMMARY_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "chain_violations": analyses.chain_violations,
 }
 REFRESH_TABLES: tuple[str, ...] = (FACT_TABLE, LATEST_TABLE, *SUMMARY_BUILDERS)
-LOG_TABLE = "_refresh_log"
-
-
-class RefreshLog:
-    """Append-only record of committed table writes, partitioned by date.
-
-    Appends are serialised: two concurrent append jobs on one folder would
-    share the committer's staging area.
-    """
-
-    def __init__(self, store: TableStore):
-        self.store = store
-        self._lock = threading.Lock()
-
-    def record(self, day: dt.date, table: str, rows: int, load_id: str) -> None:
-        with self._lock:
-            self._append(day, table, rows, load_id)
-
-    def _append(self, day: dt.date, table: str, rows: int, load_id: str) -> None:
-        entry = self.store.spark.createDataFrame(
-            [(table, rows, load_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "table_name string, rows bigint, load_id string, written_at timestamp_ntz",
-        ).withColumn(PARTITION_COLUMN, F.lit(day))
-        entry.coalesce(1).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(
-            self.store.path(LOG_TABLE))
-
-    def entries(self, day: dt.date) -> dict[str, str]:
-        """Latest load id per table for one date."""
-        if not self.store.exists(LOG_TABLE):
-            return {}
-        rows = (self.store.read_all(LOG_TABLE)
-                .where(F.col(PARTITION_COLUMN) == F.lit(day))
-                .groupBy("table_name")
-                .agg(F.max_by("load_id", "written_at").alias("load_id"))
-                .collect())
-        return {r["table_name"]: r["load_id"] for r in rows}
 
 
 def register_views(store: TableStore, snapshot_date: str | dt.date,
@@ -99,33 +59,24 @@ def refresh(
     inspections: DataFrame | None = None,
     resume: bool = True,
     view_prefix: str = "",
+    load_id: str | None = None,
 ) -> DataFrame:
     """Run the daily refresh for one date and return (table_name, rows) per table.
 
     With ``inspections`` given, it becomes the fact table of that date; without
     it the fact table already stored for the date is used.  With ``resume``,
-    tables already derived from the current fact load are kept.
+    tables already derived from the current fact load are kept, the fact table
+    too if ``load_id`` names the load it came from.
     """
     day = as_date(snapshot_date)
-    log = RefreshLog(store)
-    done = log.entries(day) if resume else {}
-
-    if inspections is not None:
-        load_id = uuid.uuid4().hex
-        rows = store.write(FACT_TABLE, inspections, day)
-        log.record(day, FACT_TABLE, rows, load_id)
-    else:
-        load_id = done.get(FACT_TABLE)
-        if load_id is None:
-            # A fact table loaded outside the refresh: adopt it as a new load.
-            load_id = uuid.uuid4().hex
-            log.record(day, FACT_TABLE, store.read(FACT_TABLE, day).count(), load_id)
+    stored = store.load_ids(FACT_TABLE).get(day)
+    if inspections is not None and not (resume and load_id is not None and stored == load_id):
+        stored = load_id or uuid.uuid4().hex
+        store.write(FACT_TABLE, inspections, day, stored)
 
     def build(name: str, make: Callable[[], DataFrame]) -> None:
-        if resume and done.get(name) == load_id:
-            return
-        rows = store.write(name, make(), day)
-        log.record(day, name, rows, load_id)
+        if not (resume and stored is not None and store.load_ids(name).get(day) == stored):
+            store.write(name, make(), day, stored)
 
     build(LATEST_TABLE, lambda: analyses.latest_grade(store.read(FACT_TABLE, day)))
     # The summaries depend only on the stored latest_grade: submit them as

@@ -31,9 +31,34 @@ def build_session(master: str | None = None, app_name: str = "platewatch",
     return builder.getOrCreate()
 
 
+def table_path(source_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file or a folder of part files."""
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(source_dir: str, name: str) -> str:
+    """An input table's path for ``readStream``: a pattern that matches only it.
+
+    Spark streams from a folder or from what a pattern matches, but not from the path of a single file.
+    """
+    path = table_path(source_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one of the input tables stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(source_dir, name))
+
+
+def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Digest of the names, sizes and times of an input table's files; it changes when the table does."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -43,6 +43,8 @@ def split_records(body: str | None) -> list[list[str]] | None:
     """Records of a page body after its header, or None when it is not a page of the 27 columns."""
     if body is None:
         return None
+    # The csv module's default of 131,072 characters a field would turn a page with a longer one down.
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(body, newline=""))
     try:
         header = next(reader, None)

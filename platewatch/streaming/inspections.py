@@ -13,9 +13,9 @@ updates from ``foreachBatch``:
   so far.  Older rows can never come back and are dropped.
 * ``counts`` holds the (code, borough) row counts of the current latest rows.
 
-Both are partitioned by a hash bucket of ``camis`` and each micro-batch
-rewrites only the buckets its rows touch (dynamic partition overwrite), so a
-batch costs in proportion to the restaurants it touches, not the table.
+Both are partitioned by a hash bucket of ``camis``; each micro-batch writes new
+versions of the buckets its rows touch and publishes them in one step, so a stop
+in between loses nothing.
 Every candidate row carries the id of the batch that brought it; a batch
 replayed after a failure first drops its own earlier rows, so replays never
 double rows.  The checkpoint records which input files were consumed.
@@ -35,15 +35,12 @@ from platewatch.sources.tables import TableStore
 DEFAULT_BUCKETS = 64
 
 
-def read_inspection_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Inspection rows from the Parquet files of ``folder`` (optionally those matching ``file_glob``)."""
+def read_inspection_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Inspection rows from a Parquet table at ``path``: one file, or a folder to which files are added."""
     reader = spark.readStream.schema(INSPECTION_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run_to_end(query) -> None:
@@ -99,8 +96,7 @@ class LatestGradeStream:
             return
         merged = rows
         if self.store.exists(self.CANDIDATES):
-            kept = (self.store.read_all(self.CANDIDATES)
-                    .where(F.col("bucket").isin(*touched) & (F.col("batch_id") != F.lit(batch_id))))
+            kept = self.store.read_all(self.CANDIDATES, touched).where(F.col("batch_id") != F.lit(batch_id))
             merged = kept.select(*rows.columns).unionByName(rows)
         latest_day = (merged.where(is_issued_grade("grade"))
                       .groupBy("camis").agg(F.max("inspection_date").alias("latest_day")))
@@ -108,12 +104,11 @@ class LatestGradeStream:
                   .where(F.col("latest_day").isNull() | (F.col("inspection_date") >= F.col("latest_day")))
                   .select(*rows.columns))
         self.store.write_dated(self.CANDIDATES, pruned)
-        fresh = self.store.read_all(self.CANDIDATES).where(F.col("bucket").isin(*touched))
+        fresh = self.store.read_all(self.CANDIDATES, touched)
         counts = (self._latest_rows(fresh)
                   .groupBy("bucket", "violation_code", "boro").agg(F.count(F.lit(1)).alias("count")))
-        self.store.write_dated(self.COUNTS, counts)
-        for bucket in set(touched) - {r["bucket"] for r in counts.select("bucket").distinct().collect()}:
-            self.store.clear(self.COUNTS, counts, bucket)
+        # Buckets without any latest row are emptied in the same step.
+        self.store.write_dated(self.COUNTS, counts, empty=tuple(touched))
 
     @staticmethod
     def _latest_rows(candidates: DataFrame) -> DataFrame:

@@ -35,4 +35,6 @@ def test_panels_from_stored_tables(spark, sf_small, scratch_dir):
     assert _rows(panels.answer_requests(requests)) == _rows(direct)
     text = spark._jvm.PythonSQLUtils.explainString(
         panels.map_markers("Queens", "Pizza")._jdf.queryExecution(), "formatted")
-    assert "PartitionFilters" in text and "EqualTo(boro,Queens)" in text
+    assert "EqualTo(boro,Queens)" in text
+    # Only the folder of the date asked for is read.
+    assert all("snapshot_date=2026-01-07" in file for file in panels.map_markers("Queens", "Pizza").inputFiles())
