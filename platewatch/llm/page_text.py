@@ -26,6 +26,9 @@ from platewatch.llm.batches import map_texts
 # Pages of a host from which a constant text outside the article counts as part of its template.
 MIN_PAGES = 5
 
+# Parts into which each host's pages are dealt when they meet their template.
+HOST_PARTS = 64
+
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)>?|<[!?][^>]*>?",
                     re.S)
 ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -160,10 +163,13 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     slots = (map_texts(pages.select(page.alias("page"), F.col(f"`{html_col}`").alias("html")), "page", "html",
                        "slots array<struct<path:string,rank:int,text:string>>", _slot_rows)
              .withColumn("host", url_host(F.col("page.url"))))
-    templates = template_texts(slots, min_pages).withColumnRenamed("host", "template_host")
+    templates = (template_texts(slots, min_pages).withColumnRenamed("host", "template_host")
+                 .withColumn("template_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).cast("bigint")))
+    part = F.pmod(F.xxhash64("page"), F.lit(HOST_PARTS))
     best = F.array_max(F.transform("slots", lambda slot: slot["rank"]))
     kept = F.filter("slots", lambda slot: (slot["rank"] == F.col("best")) & (
         (slot["rank"] == 2) | ~F.array_contains(F.coalesce("template_paths", F.array().cast("array<string>")), slot["path"])))
-    return (slots.withColumn("best", best).join(templates, F.col("host") == F.col("template_host"), "left")
+    return (slots.withColumn("best", best).withColumn("part", part)
+            .join(templates, (F.col("host") == F.col("template_host")) & (F.col("part") == F.col("template_part")), "left")
             .select(F.col("page.id").alias(id_col), F.col("page.url").alias(url_col),
                     F.array_join(F.transform(kept, lambda slot: slot["text"]), " ").alias("text")))
