@@ -164,7 +164,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                        "slots array<struct<path:string,rank:int,text:string>>", _slot_rows)
              .withColumn("host", url_host(F.col("page.url"))))
     templates = (template_texts(slots, min_pages).withColumnRenamed("host", "template_host")
-                 .withColumn("template_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).cast("bigint")))
+                 .withColumn("template_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<bigint>"))))
     part = F.pmod(F.xxhash64("page"), F.lit(HOST_PARTS))
     best = F.array_max(F.transform("slots", lambda slot: slot["rank"]))
     kept = F.filter("slots", lambda slot: (slot["rank"] == F.col("best")) & (
