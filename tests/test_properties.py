@@ -70,8 +70,8 @@ def test_snapshot_read_prunes_partitions(spark, scratch_dir):
     for day in ("2023-01-05", "2023-01-06"):
         store.write("t", spark.range(3).withColumn("d", F.lit(day)), day)
     df = store.read("t", dt.date(2023, 1, 5))
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(snapshot_date" in text
+    files = df.inputFiles()
+    assert files and all("snapshot_date=2023-01-05" in file for file in files)
     assert df.count() == 3
 
 
