@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platewatch.plans import analyses, approx, current, history, links, names, prediction, quality, rankings, serving
+from platewatch.plans import analyses, approx, current, history, links, names, prediction, quality, rankings, search, serving, trends, versions
 from platewatch.plans import refresh as refresh_plan
+from platewatch.schema import SOURCE_COLUMNS
 from platewatch.session import read_table, store_dir, stream_path, table_fingerprint
-from platewatch.sources import responses, snapshots
-from platewatch.sources.tables import TableStore
+from platewatch.sources import api_runs, paged_api, recorded_api, responses, snapshots
+from platewatch.sources.tables import TableStore, as_date
 from platewatch.streaming import inspections as inspection_streams
 from platewatch.streaming import pages as page_streams
 
@@ -463,6 +466,42 @@ def history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshots.history_merge(store, tables)
 
 
+# --- the paged API, played back from recorded answers ------------------------------
+
+def _api_days(spark: SparkSession, source_dir: str) -> dict[dt.date, dict[str, str]]:
+    """Source options for each day of which the API's answers are recorded."""
+    answers = read_table(spark, source_dir, "api_answers")
+    root = f"{store_dir(spark, source_dir, 'api')}/answers-{uuid.uuid4().hex}"
+    recorded_api.store_answers(answers, root)
+    days = (answers.groupBy(*recorded_api.REQUEST).agg(F.min("page_limit").alias("page_limit"), F.count("*").alias("attempts"))
+            .groupBy("served_on").agg(F.min("page_limit").alias("page_limit"), F.max("attempts").alias("attempts")))
+    return {day["served_on"]: {"endpoint": f"{root}/served_on={day['served_on']}", "fetcher": "platewatch.sources.recorded_api:fetch",
+                               "page_size": str(day["page_limit"]), "attempts": str(day["attempts"]), "retry_seconds": "0"}
+            for day in days.collect()}
+
+
+def paged_api_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every day that the paged API serves whole, read through the data source."""
+    store = TableStore(spark, store_dir(spark, source_dir, "api"), partition_column="served_on")
+    whole = api_runs.read_api_days(store, "rows", _api_days(spark, source_dir))
+    if not whole:
+        return spark.createDataFrame([], f"served_on date, {paged_api.SCHEMA_DDL}")
+    return store.read_all("rows", whole).select("served_on", *SOURCE_COLUMNS)
+
+
+def restaurant_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return every version of each restaurant's profile over the API's days."""
+    return _write_table(spark, source_dir, "restaurant_versions", versions.restaurant_versions(paged_api_read(spark, source_dir)))
+
+
+def scheduled_runs(spark: SparkSession, source_dir: str, scrape_date: str | None = None) -> DataFrame:
+    """Run the daily job against the API for every served day, or for ``scrape_date`` alone, on new stores."""
+    days = _api_days(spark, source_dir)
+    if scrape_date is not None:
+        days = {as_date(scrape_date): days[as_date(scrape_date)]}
+    return api_runs.scheduled_runs(spark, f"{store_dir(spark, source_dir, 'api')}/runs-{uuid.uuid4().hex}", days)
+
+
 # --- streaming ---------------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -524,6 +563,21 @@ def cuisine_correction(spark: SparkSession, source_dir: str) -> DataFrame:
                                     analyses.cuisine_violation_ranks(analyses.latest_grade(corrected)))
 
 
+def restaurant_search(spark: SparkSession, source_dir: str, phrase: str = "cafe") -> DataFrame:
+    """Grade cards of the restaurants whose name contains a phrase."""
+    return search.restaurant_search(_cards(spark, source_dir), phrase)
+
+
+def grades_held_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants holding each grade at the end of every month."""
+    return trends.grades_held_by_month(_inspections(spark, source_dir))
+
+
+def violation_factor_association(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly each violation code depends on cuisine, borough and season."""
+    return trends.violation_factor_association(_latest(spark, source_dir))
+
+
 def grade_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted grade of each restaurant's next graded inspection."""
     return prediction.grade_prediction(_inspections(spark, source_dir))

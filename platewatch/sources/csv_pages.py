@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.schema import DEFAULT_PAGE_SIZE, INSPECTION_SCHEMA, SOURCE_COLUMNS, SOURCE_TIME_FORMAT
+from platewatch.sources.pages import page_text_rows, type_source_columns
+from platewatch.sources.tables import TableStore
 
 CSV_OPTIONS = {
     "header": "true",
@@ -77,3 +79,26 @@ def read_dated_page_folders(spark: SparkSession, root: str) -> DataFrame:
                       F.regexp_extract(path, pattern, 2).cast("int"),
                       F.regexp_extract(path, pattern, 3).cast("int"))
     return pages.where(parts != "").select(day.alias("scrape_date"), *SOURCE_COLUMNS)
+
+
+ARCHIVE_TABLE = "page_archive"
+PAGE_FILE = r"/([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})/data_([0-9]+)\.csv$"
+
+
+def convert_page_archive(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    """Convert all page files ``root/<year>/<month>/<day>/data_<offset>.csv`` into one typed table.
+
+    The table is kept by ``scrape_date`` in ``store`` and returned as read back: scrape_date,
+    page_offset and the 27 columns, one row per data row.  A file is parsed as a whole, like a page
+    served by the API, so one that is not a page of the 27 columns gives no rows.  Converting again
+    replaces each date by the same rows.
+    """
+    files = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+             .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"))
+             .where(F.col("path").rlike(PAGE_FILE)))
+    year, month, day, offset = (F.regexp_extract("path", PAGE_FILE, part) for part in range(1, 5))
+    pages = files.select(F.make_date(year.cast("int"), month.cast("int"), day.cast("int")).alias("scrape_date"),
+                         offset.cast("bigint").alias("page_offset"), "body")
+    keys = ("scrape_date", "page_offset")
+    store.write_dated(ARCHIVE_TABLE, type_source_columns(page_text_rows(pages, keys), keys))
+    return store.read_all(ARCHIVE_TABLE).select(*keys, *SOURCE_COLUMNS)

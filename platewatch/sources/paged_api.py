@@ -3,20 +3,25 @@
 ``spark.read.format("inspection_pages").option("endpoint", url).load()``
 asks the API for its row count while planning, then makes one input
 partition per page (``$limit``/``$offset``, ordered by ``order``), so the
-pages are fetched in parallel by executor tasks instead of one loop.  A page
-that does not answer 200, is not a CSV page of the 27 columns, or holds
-fewer rows than its place in the count requires fails the task (and after
-Spark's retries, the read) rather than being skipped.  Land the result once
-(for example with ``SnapshotStore.land``): every action on the DataFrame
-fetches again.
+pages are fetched in parallel by executor tasks instead of one loop.  A request
+that does not answer 200 with a count, or with a CSV page of the 27 columns, is
+repeated.  A page without a good answer, or with other rows than its place in the
+count requires, fails the task (and after Spark's retries, the read) rather than
+being skipped.  Land the result once (see ``api_runs``): every action on the
+DataFrame fetches again.
 
 Options: ``page_size`` (rows per request), ``order`` (give a unique
 ordering to avoid rows repeating or vanishing at page edges),
 ``max_concurrent_pages`` (at most this many requests at once),
-``pause_seconds`` (wait after each page) and ``app_token``.
+``pause_seconds`` (wait after each page), ``attempts`` (times a request is made
+at most), ``retry_seconds`` (wait before the second attempt, doubled before each
+further one), ``row_count`` (a count already asked for), ``exact_pages`` (``false``:
+leave it to the caller to compare all rows with the count), ``typed`` (``false``:
+all columns as the text served) and ``app_token``.
 
 Fetching is pluggable: the ``fetcher`` option names an importable function
 ``fetch(url, params, headers) -> (status, text)``; the default uses HTTP GET.
+The header ``X-Attempt`` tells it how often the request has been made.
 """
 
 from __future__ import annotations
@@ -24,17 +29,20 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
+import re
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from platewatch.schema import DEFAULT_PAGE_SIZE, INTEGER_COLUMNS, SOURCE_COLUMNS, TIMESTAMP_COLUMNS
-from platewatch.sources.pages import split_records
+from platewatch.sources.pages import ROWS_PER_BATCH, split_records
 
 # The reader runs on executors; ship this module by value so they need no
 # installed copy of the package (a custom fetcher must still be importable).
@@ -43,6 +51,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCHEMA_DDL = ", ".join(
     f"`{c}` {'timestamp_ntz' if c in TIMESTAMP_COLUMNS else 'int' if c in INTEGER_COLUMNS else 'string'}"
     for c in SOURCE_COLUMNS)
+TEXT_DDL = ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS)
 
 
 def http_fetch(url: str, params: dict[str, str], headers: dict[str, str]) -> tuple[int, str]:
@@ -72,10 +81,64 @@ def _typed(name: str, text: str | None):
     return text
 
 
+def _arrow_type(name: str, typed: bool) -> pa.DataType:
+    if typed and name in TIMESTAMP_COLUMNS:
+        return pa.timestamp("us")
+    return pa.int32() if typed and name in INTEGER_COLUMNS else pa.string()
+
+
+def _batches(records: list[list[str]], typed: bool) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(records), ROWS_PER_BATCH):
+        columns = zip(*records[start:start + ROWS_PER_BATCH])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([_typed(name, text) if typed else text or None for text in column], _arrow_type(name, typed))
+             for name, column in zip(SOURCE_COLUMNS, columns)], names=list(SOURCE_COLUMNS))
+
+
 class PageFailedError(RuntimeError):
     """A page or the count could not be read completely."""
 
 
+def _count(text: str | None) -> int | None:
+    """The row count in a count response, or None when it holds none."""
+    try:
+        value = json.loads(text)[0]["count"]
+    except (ValueError, KeyError, IndexError, TypeError):
+        return None
+    return int(value) if not isinstance(value, bool) and re.fullmatch("[0-9]+", str(value)) else None
+
+
+class ApiClient:
+    """Makes requests with the options of the source, repeating those that fail."""
+
+    def __init__(self, options: dict[str, str]):
+        self.endpoint = options["endpoint"]
+        self.fetcher_name = options.get("fetcher")
+        self.attempts = int(options.get("attempts", "5"))
+        self.retry_seconds = float(options.get("retry_seconds", "1"))
+        token = options.get("app_token")
+        self.headers = {"X-App-Token": token} if token else {}
+
+    def ask(self, params: dict[str, str], parse, what: str):
+        """What ``parse`` makes of the first good answer; it returns None for a bad one."""
+        fetch = _load_fetcher(self.fetcher_name)
+        for attempt in range(1, self.attempts + 1):
+            if attempt > 1:
+                time.sleep(self.retry_seconds * 2 ** (attempt - 2))
+            status, text = fetch(self.endpoint, params, {**self.headers, "X-Attempt": str(attempt)})
+            answer = parse(text) if status == 200 else None
+            if answer is not None:
+                return answer
+        raise PageFailedError(f"{what}: no good answer in {self.attempts} attempts, the last with status {status}")
+
+    def row_count(self) -> int:
+        return self.ask({"$select": "count(*)"}, _count, "row count")
+
+
+def _is_on(options: dict[str, str], name: str) -> bool:
+    return options.get(name, "true").lower() == "true"
+
+
 class PagePartition(InputPartition):
     """Pages one task fetches in turn: (offset, limit, expected rows) each."""
 
@@ -86,29 +149,16 @@ class PagePartition(InputPartition):
 
 class InspectionPagesReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
-        self.endpoint = options["endpoint"]
+        self.client = ApiClient(options)
         self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
         self.order = options.get("order", "camis")
         self.pause = float(options.get("pause_seconds", "0"))
+        self.typed = _is_on(options, "typed")
+        self.exact_pages = _is_on(options, "exact_pages")
         cap = options.get("max_concurrent_pages")
         self.max_concurrent = int(cap) if cap else None
-        self.fetcher_name = options.get("fetcher")
-        token = options.get("app_token")
-        self.headers = {"X-App-Token": token} if token else {}
-        self.count = self._fetch_count()
-
-    def _fetch_count(self) -> int:
-        status, text = _load_fetcher(self.fetcher_name)(self.endpoint, {"$select": "count(*)"}, self.headers)
-        if status != 200:
-            raise PageFailedError(f"count request answered {status}")
-        try:
-            value = json.loads(text)[0]["count"]
-            count = int(value)
-        except (ValueError, KeyError, IndexError, TypeError) as err:
-            raise PageFailedError(f"count response is not a count: {text[:200]!r}") from err
-        if count < 0:
-            raise PageFailedError(f"negative count {count}")
-        return count
+        known = options.get("row_count")
+        self.count = int(known) if known else self.client.row_count()
 
     def partitions(self):
         pages = [(offset, self.page_size, min(self.page_size, self.count - offset))
@@ -122,19 +172,12 @@ class InspectionPagesReader(DataSourceReader):
         if partition is None:
             # An empty source plans no pages; Spark still runs one empty task.
             return
-        fetch = _load_fetcher(self.fetcher_name)
         for offset, limit, expected in partition.pages:
             params = {"$limit": str(limit), "$offset": str(offset), "$order": self.order}
-            status, text = fetch(self.endpoint, params, self.headers)
-            if status != 200:
-                raise PageFailedError(f"page at offset {offset} answered {status}")
-            records = split_records(text)
-            if records is None:
-                raise PageFailedError(f"page at offset {offset} is not a CSV page of the source columns")
-            if len(records) != expected:
+            records = self.client.ask(params, split_records, f"page at offset {offset}")
+            if self.exact_pages and len(records) != expected:
                 raise PageFailedError(f"page at offset {offset} holds {len(records)} rows, expected {expected}")
-            for record in records:
-                yield tuple(_typed(name, value) for name, value in zip(SOURCE_COLUMNS, record))
+            yield from _batches(records, self.typed)
             if self.pause:
                 time.sleep(self.pause)
 
@@ -147,7 +190,7 @@ class InspectionPagesSource(DataSource):
         return "inspection_pages"
 
     def schema(self) -> str:
-        return SCHEMA_DDL
+        return SCHEMA_DDL if _is_on(self.options, "typed") else TEXT_DDL
 
     def reader(self, schema) -> DataSourceReader:
         return InspectionPagesReader(dict(self.options))

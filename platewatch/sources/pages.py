@@ -36,7 +36,7 @@ HEADER = list(SOURCE_COLUMNS)
 ROWS_PER_BATCH = 10000
 
 SUMMARY_SCHEMA = "response_id bigint, header_ok boolean, data_rows bigint"
-ROWS_SCHEMA = "response_id bigint, row_no bigint, " + ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS)
+TEXT_ROW_COLUMNS = "row_no bigint, " + ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS)
 
 
 def split_records(body: str | None) -> list[list[str]] | None:
@@ -70,14 +70,17 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Data rows of each body, after the columns that come with it."""
     for batch in batches:
-        for response_id, body in zip(batch["response_id"], batch["body"]):
+        keys = batch.drop(columns="body")
+        for number, body in enumerate(batch["body"]):
             records = split_records(body) or []
             for start in range(0, len(records), ROWS_PER_BATCH):
                 chunk = records[start:start + ROWS_PER_BATCH]
                 frame = pd.DataFrame(chunk, columns=HEADER).replace("", None)
                 frame.insert(0, "row_no", range(start, start + len(chunk)))
-                frame.insert(0, "response_id", int(response_id))
+                for name in reversed(keys.columns):
+                    frame.insert(0, name, keys[name].iloc[number])
                 yield frame
 
 
@@ -86,9 +89,11 @@ def page_summaries(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "body").mapInPandas(_summaries, SUMMARY_SCHEMA)
 
 
-def page_text_rows(responses: DataFrame) -> DataFrame:
-    """(response_id, row_no, 27 text fields) for every data row of the bodies given."""
-    return responses.select("response_id", "body").mapInPandas(_rows, ROWS_SCHEMA)
+def page_text_rows(responses: DataFrame, keys: tuple[str, ...] = ("response_id",)) -> DataFrame:
+    """(``keys``, row_no, 27 text fields) for every data row of the bodies given."""
+    given = responses.select(*keys, "body")
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema.fields[:-1]]
+    return given.mapInPandas(_rows, ", ".join([*columns, TEXT_ROW_COLUMNS]))
 
 
 def type_source_columns(text_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

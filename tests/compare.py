@@ -56,6 +56,19 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    """Equal rows but for the last rounded digit of their fractions."""
+    return all(x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-8))
+               for x, y in zip(a, b))
+
+
+def _drop_rounding_pairs(missing: Counter, extra: Counter) -> None:
+    for row in list(missing):
+        twin = next((other for other in extra if extra[other] == missing[row] and _close(row, other)), None)
+        if twin is not None:
+            del missing[row], extra[twin]
+
+
 def assert_same_rows(df, con, sql: str) -> None:
     names, expected = duck_rows(con, sql)
     assert list(df.columns) == names, f"columns differ: {df.columns} vs {names}"
@@ -63,6 +76,7 @@ def assert_same_rows(df, con, sql: str) -> None:
     want = normalise_rows(expected)
     missing = want - got
     extra = got - want
+    _drop_rounding_pairs(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")

@@ -21,7 +21,7 @@ def _api(scratch_dir, n, **extra):
 def _read(spark, endpoint, page_size=4):
     paged_api.register(spark)
     return (spark.read.format("inspection_pages").option("endpoint", endpoint)
-            .option("page_size", str(page_size)).option("fetcher", "tests.fake_inspection_api:fetch").load())
+            .option("page_size", str(page_size)).option("retry_seconds", "0").option("fetcher", "tests.fake_inspection_api:fetch").load())
 
 
 @pytest.mark.parametrize("n,pages", [(0, 0), (8, 2), (10, 3)])
