@@ -38,6 +38,7 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split())
 RAW_TAGS = frozenset("script style textarea title noscript template iframe svg math".split())
+RAW_ENDS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.I) for name in RAW_TAGS}
 # Tags that a new one of their kind closes, as authors leave out their end tags.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 MAIN_TAGS = frozenset(["article", "main"])
@@ -61,7 +62,7 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
     """
     path: list[str] = []
     parts: list[str] = []
-    at, raw = 0, ""
+    at = 0
 
     def block() -> Iterator[tuple[str, str]]:
         text = " ".join(unescape("".join(parts)).split())
@@ -69,14 +70,9 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         if text:
             yield "/".join(path), text
 
-    for tag in MARKUP.finditer(html):
+    while tag := MARKUP.search(html, at):
         name = (tag[2] or "").lower()
-        if raw:
-            if not (tag[1] and name == raw):
-                continue
-            raw = ""
-        elif tag.start() > at:
-            parts.append(html[at:tag.start()])
+        parts.append(html[at:tag.start()])
         at = tag.end()
         if not name or name in INLINE_TAGS:
             continue
@@ -86,14 +82,15 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             if own:
                 del path[own[-1]:]
         elif name in RAW_TAGS:
-            raw = name
+            # What looks like markup inside is none: only the element's own end tag counts.
+            end = RAW_ENDS[name].search(html, at)
+            at = end.end() if end else len(html)
         elif name not in VOID_TAGS:
             if name in SELF_CLOSING and path and path[-1].split(".", 1)[0] == name:
                 path.pop()
             path.append(f"{name}.{_role(tag[3])}")
-    if not raw:
-        parts.append(html[at:])
-        yield from block()
+    parts.append(html[at:])
+    yield from block()
 
 
 def is_furniture(token: str) -> bool:

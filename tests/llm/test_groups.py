@@ -131,6 +131,11 @@ def test_page_text(spark):
     assert found["http://B.example/3"] == "Story 3"
 
 
+def test_scripts_end_at_their_own_end_tag():
+    page = "<script>for(i=0;i<n;i++)f(i)</script><p>Story</p><STYLE>a<b</STYLE ><p>goes on</p><script>x='</scripts>'</script>.<script>a<b"
+    assert [text for _, text in page_text.blocks(page)] == ["Story", "goes on", "."]
+
+
 def test_pipeline_stages_keep_the_documents_table(spark, sf_small):
     docs = read_table(spark, sf_small, "documents")
     columns, before = docs.columns, docs.count()
