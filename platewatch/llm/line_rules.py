@@ -62,20 +62,32 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def mostly_capitals(line: bytes) -> bool:
+    """Whether a line has more than twice as many capitals as other letters, of any script."""
+    if line.isascii():
+        return _count(line, UPPER) > 2 * _count(line, LOWER)
+    letters = list(filter(str.isalpha, line.decode()))
+    return 3 * sum(map(str.isupper, letters)) > 2 * len(letters)
+
+
+def mostly_boilerplate(lowered: bytes) -> bool:
+    """Whether phrases of notices and page furniture make up more than half of a line."""
+    return 2 * sum(len(phrase[0]) for phrase in BOILERPLATE.finditer(lowered)) > len(lowered.strip())
+
+
 def line_fails(line: bytes) -> bool:
     """Whether a line with words reads as furniture or noise instead of prose."""
     words = line.split()
     if _count(line, SYMBOLS) * 4 > len(words) and len(words) > 1:
         return True  # separators of a menu or a table, or symbols between the words
-    upper = _count(line, UPPER)
-    if len(words) >= 5 and upper > 2 * _count(line, LOWER):
+    if len(words) >= 5 and mostly_capitals(line):
         return True
     if len(words) >= 5 and 2 * sum(map(bytes.__eq__, words, words[1:])) > len(words):
         return True  # stuttered words
     lowered = line.lower()
     if len(words) <= 12 and 2 * sum(word.strip(b".,:;!?") in NAVIGATION_WORDS for word in lowered.split()) > len(words):
         return True
-    return len(words) <= 40 and BOILERPLATE.search(lowered) is not None
+    return len(words) <= 40 and mostly_boilerplate(lowered)
 
 
 def judge(text: str, min_words: int, max_repeat_percent: int, max_lost: float) -> tuple:

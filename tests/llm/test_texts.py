@@ -111,6 +111,14 @@ def test_line_rules_keep_prose_and_reject_furniture(spark):
     assert found["none"].n_words == 0 and not found["shouted"].base_failed
 
 
+def test_lines_of_any_script_and_with_common_phrases_are_prose():
+    fails = {line: line_rules.line_fails(line.encode()) for line in (
+        "Вчера страны НАТО и NATO провели встречу", "Η σύνοδος του NATO έγινε χθες", "قال حلف NATO في بيان له",
+        "今天 北约 NATO 举行 了 会议", "The boat was powered by diesel, and its crew liked to read more than to fish.",
+        "ВЧЕРА СТРАНЫ ПРОВЕЛИ ОДНУ ВСТРЕЧУ", "YESTERDAY THE NATO STATES MET AGAIN", "Powered by Acme", "Click here to read more")}
+    assert list(fails.values()) == [False] * 5 + [True] * 4, fails
+
+
 FORMATS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
            "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
