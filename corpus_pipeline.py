@@ -25,8 +25,9 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that fail the line-first quality rules."""
-    return docs.where(line_rules.line_verdict()["kept"])
+    """Drop documents that fail the line-first quality rules, and the failing lines of the others."""
+    judged = docs.withColumn("verdict", line_rules.line_verdict()).where("verdict.kept")
+    return _with_text(judged.withColumn("text", F.col("verdict.text")), docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

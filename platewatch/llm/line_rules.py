@@ -31,7 +31,7 @@ BOILERPLATE = re.compile(
     rb"enable javascript|powered by|lorem ipsum|add to cart|share (this|on)|follow us|back to top|skip to content")
 
 SCHEMA = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-          "base_failed boolean, lost_share double, kept boolean")
+          "base_failed boolean, lost_share double, kept boolean, text string")
 
 
 def _count(data: bytes, members: bytes) -> int:
@@ -93,7 +93,8 @@ def line_fails(line: bytes) -> bool:
 def judge(text: str, min_words: int, max_repeat_percent: int, max_lost: float) -> tuple:
     data = text.encode()
     words = data.split()
-    lines = [line for line in data.split(b"\n") if line and not line.isspace()]
+    all_lines = data.split(b"\n")
+    lines = [line for line in all_lines if line and not line.isspace()]
     repeats = repeated_words(words)
     failed = len(words) < min_words or 100 * repeats > max_repeat_percent * len(words)
     verdicts: dict[bytes, bool] = {}
@@ -103,27 +104,31 @@ def judge(text: str, min_words: int, max_repeat_percent: int, max_lost: float) -
             verdicts[line] = line_fails(line)
         lost += len(line) * verdicts[line]
     share = lost / max(1, sum(map(len, lines)))
+    clean = b"\n".join(line for line in all_lines if not verdicts.get(line)).decode() if lost else text
     return (len(words), len(text) - _count(data, SPACE), _count(data, SYMBOLS), len(lines) - len(verdicts), repeats,
-            failed, share, not failed and share <= max_lost)
+            failed, share, not failed and share <= max_lost, clean)
 
 
 def line_verdict(text_col: str = "text", min_words: int = 20, max_repeat_percent: int = 30,
                  max_lost: float = 0.5) -> Column:
-    """Struct column of counts and the verdict on each whole text.
+    """Struct column of counts, the verdict on each whole text, and the text without its failing lines.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeat_percent`` of their words in repeated windows; ``lost_share`` is the
     part of the text in failing lines; ``kept`` is false if either rejects the
-    document.  A NULL, empty or blank text has no words and fails.  Rows are judged
-    one by one, so repeated rows get the same verdict and no other column matters.
+    document.  ``text`` keeps all other lines, blank ones too, whatever the verdict.
+    A NULL, empty or blank text has no words and fails; NULL gives an empty ``text``.
+    Rows are judged one by one, so repeated rows get the same verdict and no other
+    column matters.
     """
-    @F.arrow_udf(f"struct<{SCHEMA.replace(' bigint', ':bigint').replace(' boolean', ':boolean').replace(' double', ':double')}>")
+    @F.arrow_udf(f"struct<{SCHEMA.replace(' bigint', ':bigint').replace(' boolean', ':boolean').replace(' double', ':double').replace(' string', ':string')}>")
     def verdict(texts: pa.Array) -> pa.Array:
         found = [judge(text.as_py() or "", min_words, max_repeat_percent, max_lost) for text in texts]
-        kinds = {"bigint": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
+        kinds = {"bigint": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "string": pa.string()}
         fields = [part.split() for part in SCHEMA.split(", ")]
         return pa.StructArray.from_arrays(
             [pa.array(values, kinds[kind]) for values, (_, kind) in zip(zip(*found, strict=True), fields, strict=True)],
             [name for name, _ in fields])
 
-    return verdict(F.col(f"`{text_col}`"))
+    # Marked so that a filter on one field and a use of another share one call.
+    return verdict.asNondeterministic()(F.col(f"`{text_col}`"))

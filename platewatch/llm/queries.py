@@ -92,9 +92,9 @@ def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Text counts and the line-first verdict on each document."""
+    """Text counts, the line-first verdict on each document, and a digest of its text without failing lines."""
     return (read_table(spark, source_dir, "documents").select("doc_id", line_rules.line_verdict().alias("verdict"))
-            .select("doc_id", "verdict.*"))
+            .select("doc_id", "verdict.*").withColumn("clean_sha256", F.sha2("text", 256)).drop("text"))
 
 
 def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:

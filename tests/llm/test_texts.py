@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from platewatch.llm import byte_pieces, common_lines, license_scan, line_rules, packing, personal_data
 from platewatch.llm.license_rules import Rule
 
@@ -111,6 +112,17 @@ def test_line_rules_keep_prose_and_reject_furniture(spark):
     assert found["none"].n_words == 0 and not found["shouted"].base_failed
 
 
+def test_failing_lines_are_removed_from_the_text(spark):
+    prose = "Every inspector wrote down what the kitchen looked like, and the owner signed it in the end."
+    other = "A second visit took place some weeks later."
+    docs = spark.createDataFrame([(1, f"Home About Contact Login\n{prose}\n\nAll rights reserved\n{other}é", 0), (2, "Home Login", 0)],
+                                 "doc_id long, text string, n_chars long")
+    assert [v.text for v, in docs.select(line_rules.line_verdict()).collect()] == [f"{prose}\n\n{other}é", ""]
+    kept = corpus_pipeline.keep_good_documents(spark, docs, "")
+    assert [tuple(row) for row in kept.collect()] == [(1, f"{prose}\n\n{other}é", len(prose + other) + 3)]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_lines_of_any_script_and_with_common_phrases_are_prose():
     fails = {line: line_rules.line_fails(line.encode()) for line in (
         "Вчера страны НАТО и NATO провели встречу", "Η σύνοδος του NATO έγινε χθες", "قال حلف NATO في بيان له",
