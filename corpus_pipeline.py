@@ -36,10 +36,15 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near copies: that with the least id, NULL last, and one row of it."""
+    # Rows get keys of their own, as ids may be missing or repeated; they are written so that every later read sees the same keys.
+    path = f"{shared_dir(spark)}/keyed-{uuid.uuid4().hex}"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    groups = simhash.near_duplicates(keyed.select(row.alias("row"), "text"), shingle_words=3, max_distance=2, id_col="row")
+    kept = groups.where(F.col("row.row_key") == F.col("component_id.row_key")).select("row.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*(F.col(f"`{name}`") for name in docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -136,6 +136,16 @@ def test_scripts_end_at_their_own_end_tag():
     assert [text for _, text in page_text.blocks(page)] == ["Story", "goes on", "."]
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rows = [(None, "a tale of one ship and its crew"), (5, "the second text about quite another thing"), (None, "copied words stand here twice or more"),
+            (7, "copied words stand here twice or more"), (7, "copied words stand here twice or more"), (None, "nameless copies of a row without id"),
+            (None, "nameless copies of a row without id"), (5, "same id but a text of its own, unlike all others")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:2], rows[3], *rows[6:]], key=str)
+
+
 def test_pipeline_stages_keep_the_documents_table(spark, sf_small):
     docs = read_table(spark, sf_small, "documents")
     columns, before = docs.columns, docs.count()
