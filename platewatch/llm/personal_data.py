@@ -2,7 +2,8 @@
 
 E-mail and IP addresses, card and phone numbers are matched by format.  They and
 long hexadecimal keys are the seeds of a bootstrapped search.  The two words before
-a seed are a lexical pattern; a pattern is scored by the share of seeds among the
+a seed are a lexical pattern, in which dates, numbers and the like that could be
+identifiers themselves are all alike; a pattern is scored by the share of seeds among the
 identifiers that follow it, an identifier by the patterns that precede it, and so on
 in turns over the graph of patterns and identifiers.  Patterns that end with a high
 score and enough different identifiers mark everything that follows them.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.llm.matches import find_all
+from platewatch.llm.matches import MATCH_MARK, find_all
 from platewatch.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,6 +37,8 @@ GATES = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?:
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
 SEED_KEY = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}\z"
 CONTEXT = r"(\S+\s+\S+)\s*[\"'(\[<]*\z"
+# What differs from line to line within a context.
+VARIABLE = "|".join([*FORMATS.values(), IDENTIFIER])
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
@@ -63,7 +66,7 @@ def _is_valid(kind: str, value: Column) -> Column:
 
 
 def _spans(text: Column, kind: str, pattern: str, gate: str) -> Column:
-    found = F.filter(find_all(text, F.lit(pattern)), lambda m: _is_valid(kind, m["value"]))
+    found = F.filter(find_all(text, F.lit(pattern), context=True), lambda m: _is_valid(kind, m["value"]))
     named = F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"], m["end"], m["value"], m["before"]))
     return F.when(text.rlike(gate), named.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
@@ -111,7 +114,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.6, min_identifiers:
 
     free = F.filter("others", lambda o: ~F.exists("fixed", lambda f: (f["start"] < o["end"]) & (o["start"] < f["end"])))
     met = (rows.select("row", F.explode(F.concat("fixed", free)).alias("span"))
-           .withColumn("pattern", F.lower(F.regexp_extract("span.before", CONTEXT, 1))).where(F.col("pattern") != ""))
+           .withColumn("pattern", F.lower(F.regexp_extract(
+                F.regexp_replace("span.before", VARIABLE, f" {MATCH_MARK} "), CONTEXT, 1))).where(F.col("pattern") != ""))
     seed = (F.col("span.kind") != DISCOVERED) | F.col("span.value").rlike(SEED_KEY)
     pairs = met.groupBy("pattern", F.col("span.value").alias("value")).agg(F.max(seed).alias("seed"))
     trusted = (score_patterns(pairs, turns)

@@ -165,6 +165,17 @@ def test_identifiers_are_discovered_by_context(spark):
     assert found[16] == ["permit-77-1234"] and found[17] == [] and found[18] == ["zz99yy88xx"] and found[19] == found[20] == []
 
 
+def test_identifiers_are_discovered_after_dates_and_in_lists(spark):
+    # Made-up keys and badge numbers.
+    keys = [f"{i:040x}" for i in range(0xabc000, 0xabc030)]
+    rows = [f"2024-01-{day:02} badge {keys[day]}" for day in range(1, 15)]
+    rows += [f"held by {', '.join(keys[i:i + 4])}" for i in range(16, 48, 4)]
+    rows += ["2024-02-15 badge AB123456", "held by AB123457, CD123458, EF123459", f"2024-02-15 {'long' * 30} 20240216"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: [rows[r.doc_id][s.start:s.end] for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[i] for i in range(22, 25)] == [["AB123456"], ["AB123457", "CD123458", "EF123459"], []]
+
+
 def test_license_phrases_and_words(frame):
     docs, texts = frame(_texts(["MIT", " License", "-", "cc by", "\n", "apache ", "license ", "é", "gnu general public ", "x"], 500))
     phrases = {tuple(p.split()): label for p, label in license_scan.PHRASES.items()}
