@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """``label`` where ``pattern`` matches whole words; ``keyword`` must occur for it to be tried."""
+    """``label`` where ``pattern`` matches whole words; it is tried where a word starts ``keyword``, as in all it matches."""
 
     label: str
     keyword: str
@@ -41,7 +41,8 @@ NAMES = (
     ("x11", "x11", "x11 (?:license|licence)", "x11"),
     ("isc", "isc", "isc (?:license|licence)", "isc"),
     ("bsd-3-clause", "bsd", "(?:3|three) clause bsd(?: license)?|new bsd license|modified bsd license|revised bsd license", "bsd 3 clause"),
-    ("bsd-2-clause", "bsd", "(?:2|two) clause bsd(?: license)?|simplified bsd license|freebsd license", "bsd 2 clause"),
+    ("bsd-2-clause", "bsd", "(?:2|two) clause bsd(?: license)?|simplified bsd license", "bsd 2 clause"),
+    ("bsd-2-clause", "freebsd", "freebsd license", "bsd 2 clause freebsd"),
     ("bsd-4-clause", "bsd", "(?:4|four) clause bsd(?: license)?|original bsd license", "bsd 4 clause"),
     ("0bsd", "bsd", "(?:0|zero) clause bsd(?: license)?", "0bsd"),
     ("bsd", "bsd", "bsd (?:style )?(?:license|licence)", "bsd 1 clause"),
@@ -78,8 +79,8 @@ NAMES = (
     ("cc-by-nd", "by nd", "cc by nd(?: [1-4] 0)?", "cc by nd [1-4] 0"),
     ("cc-by-sa", "by sa", "cc by sa(?: [1-4] 0)?", "cc by sa [1-4] 0"),
     ("cc-by", "cc by", "cc by(?: [1-4] 0)?", "cc by [1-4] 0"),
-    ("cc-by-nc-sa", "noncommercial sharealike", "creative commons attribution non ?commercial share ?alike(?: [1-4] 0)?", "cc by nc sa"),
-    ("cc-by-nc-nd", "noderiv", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] 0)?", "cc by nc nd"),
+    ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike(?: [1-4] 0)?", "cc by nc sa"),
+    ("cc-by-nc-nd", "creative commons", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] 0)?", "cc by nc nd"),
     ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?: [1-4] 0)?", "cc by nc"),
     ("cc-by-sa", "creative commons", "creative commons attribution share ?alike(?: [1-4] 0)?", "cc by sa"),
     ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv(?:ative)?s(?: [1-4] 0)?", "cc by nd"),
@@ -90,12 +91,16 @@ NAMES = (
     ("elastic-2.0", "elastic", "elastic license(?: (?:version |v)?2(?: 0)?)?", "elastic 2 0"),
 )
 
+# The holders' names may have any length; they end where the names' use is spoken of.
+BSD_NAMES = ("neither the name of(?: (?!neither the name of |endorse or promote |used )[^ ]++)++ "
+             "(?:used (?:[^ ]++ ){1,16}?)?endorse or promote products")
+
 # Sentences of the licence texts themselves, and notices that name no licence.
 TEXTS = (
     Rule("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
     Rule("isc", "permission to use copy", "permission to use copy modify and or distribute this software for any purpose", 1.0),
     Rule("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification", 1.0),
-    Rule("bsd-3-clause", "endorse or promote", "neither the name of .{1,80} endorse or promote products", 1.0),
+    Rule("bsd-3-clause", "endorse or promote", BSD_NAMES, 1.0),
     Rule("gpl", "free software foundation", "under the terms of the gnu general public license as published by the free software foundation", 1.0),
     Rule("lgpl", "free software foundation", "under the terms of the gnu lesser general public license as published by the free software foundation", 1.0),
     Rule("apache-2.0", "apache org", "www apache org licenses license 2 0", 1.0),

@@ -7,6 +7,8 @@ import random
 import re
 import zlib
 from collections import Counter
+from re import _constants as sre
+from re import _parser as sre_parse
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from platewatch.llm import byte_pieces, common_lines, license_scan, line_rules, packing, personal_data
+from platewatch.llm import byte_pieces, common_lines, license_rules, license_scan, line_rules, packing, personal_data
 from platewatch.llm.license_rules import Rule
 
 PIECES = ["the ", "The", " quick", "  ", "\n", "\n\n", "\t", "\x00", "\x1c", "é", "é", "你好", "1", "42", "'s", "'S", "…",
@@ -188,6 +190,50 @@ def test_license_phrases_and_words(frame):
     assert Counter((r.n_words, tuple(r.phrase_starts), tuple(r.phrase_labels)) for r in found) == expected
 
 
+def _matched(parts):
+    """Texts that a parsed pattern matches: each alternative, with and without each optional part."""
+    texts = [""]
+    for kind, value in parts:
+        if kind is sre.LITERAL:
+            own = [chr(value)]
+        elif kind is sre.IN:
+            own = [chr(value[0][1] if value[0][0] is sre.LITERAL else value[0][1][0]) if value[0][0] is not sre.NEGATE else "x"]
+        elif kind is sre.NOT_LITERAL:
+            own = ["x"]
+        elif kind is sre.BRANCH:
+            own = [text for branch in value[1] for text in _matched(branch)]
+        elif kind is sre.SUBPATTERN:
+            own = _matched(value[-1])
+        elif kind is sre.ASSERT_NOT:
+            own = [""]
+        else:
+            low, high, inner = value
+            own = [*([""] if low == 0 else []), *_matched(inner)]
+        texts = [a + b for a in texts for b in own]
+    return texts
+
+
+def test_every_text_of_a_license_rule_passes_its_gates(spark):
+    grants = len(license_rules.NAMES)
+    rules = license_rules.build_rules()[grants:]  # grants hold the names, which come last
+    assert [rule.keyword for rule in license_rules.build_rules()[:grants]] == [rule.keyword for rule in rules[-grants:]]
+    texts = [(rule.keyword, text) for rule in rules for text in _matched(sre_parse.parse(rule.pattern))]
+    assert [pair for pair in texts if f" {pair[0]}" not in f" {pair[1]}"] == []
+    found = spark.createDataFrame(texts, "keyword string, text string")
+    assert found.where(~license_scan.may_hold_license(F.col("text"))).collect() == []
+
+
+def test_licenses_in_other_spellings(spark):
+    texts = {"FreeBSD License": "bsd-2-clause", "Creative Commons Attribution-Noncommercial-Share Alike 3.0": "cc-by-nc-sa",
+             "Creative Commons Attribution-NonCommercial-No Derivs 3.0": "cc-by-nc-nd",
+             "Neither the name of the University of California, Berkeley nor the names of its contributors may be used to "
+             "endorse or promote products": "bsd-3-clause",
+             "Neither the name of " + "a long name " * 5000 + "may be used to endorse or promote products": "bsd-3-clause"}
+    docs = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    assert {r.doc_id: [d.label for d in r.detections] for r in license_scan.scan_licenses(docs).collect()} == {
+        text: [label] for text, label in texts.items()}
+
+
 def test_earlier_rules_suppress_what_they_contain(spark):
     rules = [Rule("long", "license", "apache license version 2 0", 1.0), Rule("short", "license", "apache license", 0.5)]
     docs = spark.createDataFrame([(1, "Apache License, Version 2.0; an apache license"), (2, "nothing")], "doc_id long, text string")
