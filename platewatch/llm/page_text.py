@@ -14,6 +14,7 @@ stands for each vector, so a host with a third of all pages is summed up in part
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -41,7 +42,9 @@ RAW_TAGS = frozenset("script style textarea title noscript template iframe svg m
 RAW_ENDS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.I) for name in RAW_TAGS}
 # Tags that a new one of their kind closes, as authors leave out their end tags.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+PAGE_TAGS = frozenset(["html", "body"])
 MAIN_TAGS = frozenset(["article", "main"])
+LISTED = re.compile(r"(?:^|/)(?:li|dd|nav|header|footer|aside|select|dialog|menu|button)\.")
 FURNITURE_TAGS = frozenset(
     "head nav header footer aside form button select dialog menu".split()) | RAW_TAGS
 FURNITURE_ROLES = re.compile(
@@ -54,13 +57,15 @@ def _role(attributes: str) -> str:
     return re.sub(r"\d+", "#", " ".join(next(filter(None, m), "") for m in ROLE.findall(attributes))).strip()
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
-    """(path, text) of each block of text in page order.
+def blocks(html: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
+    """(path, elements, text) of each block of text in page order.
 
-    A path names the open block tags with their classes, outermost first.  Text is
-    decoded, its white space made single blanks; inline tags don't end a block.
+    A path names the open block tags with their classes, outermost first; ``elements``
+    has the place of each in the page.  Text is decoded, its white space made single
+    blanks; inline tags don't end a block.
     """
     path: list[str] = []
+    elements: list[int] = []
     parts: list[str] = []
     at = 0
 
@@ -68,7 +73,7 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield "/".join(path), text
+            yield "/".join(path), tuple(elements), text
 
     while tag := MARKUP.search(html, at):
         name = (tag[2] or "").lower()
@@ -80,7 +85,7 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         if tag[1]:
             own = [depth for depth, open_ in enumerate(path) if open_.split(".", 1)[0] == name]
             if own:
-                del path[own[-1]:]
+                del path[own[-1]:], elements[own[-1]:]
         elif name in RAW_TAGS:
             # What looks like markup inside is none: only the element's own end tag counts.
             end = RAW_ENDS[name].search(html, at)
@@ -88,7 +93,9 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         elif name not in VOID_TAGS:
             if name in SELF_CLOSING and path and path[-1].split(".", 1)[0] == name:
                 path.pop()
-            path.append(f"{name}.{_role(tag[3])}")
+                elements.pop()
+            path.append(f"{name}.{_role(tag[3]).replace('/', ' ')}")
+            elements.append(tag.start())
     parts.append(html[at:])
     yield from block()
 
@@ -99,27 +106,55 @@ def is_furniture(token: str) -> bool:
     return name in FURNITURE_TAGS or name not in MAIN_TAGS and FURNITURE_ROLES.search(role) is not None
 
 
-def slot_rank(path: str) -> int:
-    """0 for a slot in page furniture, 2 for one in an article, 1 for any other."""
+def slot_rank(path: str, wrappers: int = 0) -> int:
+    """0 for a slot in page furniture, 2 for one in an article, 1 for any other, -1 for an article within furniture.
+
+    The names of the page itself and of the ``wrappers`` outermost tags don't count, nor do forms among these.
+    """
     tokens = path.split("/")
-    if any(map(is_furniture, tokens)):
+    tags = [token.partition(".")[0] for token in tokens]
+    furniture = [is_furniture(f"{tag}." if tag in PAGE_TAGS or place < wrappers else token)
+                 and not (tag == "form" and place < wrappers) for place, (tag, token) in enumerate(zip(tags, tokens, strict=True))]
+    main = next((place for place, tag in enumerate(tags) if tag in MAIN_TAGS), None)
+    if main is None:
+        return int(not any(furniture))
+    if any(furniture[main:]):
         return 0
-    return 2 if any(token.partition(".")[0] in MAIN_TAGS for token in tokens) else 1
+    return 2 if tags[main] == "main" or not any(furniture) else -1
+
+
+def ranked_slots(html: str, ranks: dict[tuple[str, int], int]) -> list[tuple[str, int, str]]:
+    """(path, rank, text) of each slot of a page outside its furniture; ``ranks`` keeps what was found for a path.
+
+    A tag that holds most of the page's running text wraps the page, whatever its name.
+    Menus are lists, so lists don't count as running text.  An article within furniture is a
+    teaser, unless the page has no other article and less text elsewhere.
+    """
+    found = list(blocks(html))
+    held: Counter[int] = Counter()
+    total = 0
+    for path, elements, text in found:
+        if not LISTED.search(path):
+            total += len(text)
+            for element in elements:
+                held[element] += len(text)
+    slots, chars = [], Counter()
+    for path, elements, text in found:
+        key = path, sum(2 * held[element] > total for element in elements)
+        if key not in ranks:
+            ranks[key] = slot_rank(*key)
+        slots.append((path, ranks[key], text))
+        chars[ranks[key]] += len(text)
+    if not chars[2] and chars[-1] > chars[1]:
+        slots = [(path, 2 if rank == -1 else rank, text) for path, rank, text in slots]
+    return [slot for slot in slots if slot[1] > 0]
 
 
 def _slot_rows(pages: list[str]) -> list[pa.Array]:
     kind = pa.list_(pa.struct([("path", pa.string()), ("rank", pa.int32()), ("text", pa.string())]))
-    ranks: dict[str, int] = {}
-    slots = []
-    for html in pages:
-        own = []
-        for path, text in blocks(html):
-            if path not in ranks:
-                ranks[path] = slot_rank(path)
-            if ranks[path]:
-                own.append({"path": path, "rank": ranks[path], "text": text})
-        slots.append(own)
-    return [pa.array(slots, kind)]
+    ranks: dict[tuple[str, int], int] = {}
+    return [pa.array([[dict(zip(("path", "rank", "text"), slot, strict=True)) for slot in ranked_slots(html, ranks)]
+                      for html in pages], kind)]
 
 
 def url_host(url: Column) -> Column:

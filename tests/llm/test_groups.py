@@ -133,7 +133,23 @@ def test_page_text(spark):
 
 def test_scripts_end_at_their_own_end_tag():
     page = "<script>for(i=0;i<n;i++)f(i)</script><p>Story</p><STYLE>a<b</STYLE ><p>goes on</p><script>x='</scripts>'</script>.<script>a<b"
-    assert [text for _, text in page_text.blocks(page)] == ["Story", "goes on", "."]
+    assert [text for _, _, text in page_text.blocks(page)] == ["Story", "goes on", "."]
+
+
+def test_names_of_page_wrappers_do_not_hide_the_article():
+    story = "<h1>Title</h1><p>The story is long enough to be most of the page.</p>"
+    menu = "<div class=menu><ul><li>Home, sweet home, and many more places<li>Elsewhere, and still more of them to see</ul></div>"
+    comments = "<div class=comments><p class=comment>So true</p><p class=comment>I don't think so</p></div>"
+    card = "<div class=related><article>Read next</article></div>"
+    pages = [f"<body class='has-sidebar'>{menu}<article>{story}</article>{comments}",
+             f"<body><form id=aspnetForm>{menu}<div class=content>{story}</div>{comments}</form>",
+             f"<div class='layout with-sidebar'>{menu}<div>{story}</div>{comments}{card}</div>",
+             f"<div class=with-sidebar><article>{story}</article></div><div class=comments>{'<p class=comment>Well</p>' * 90}</div><div>Us</div>",
+             f"<form><main>{story}</main></form>"]
+    for page in pages:
+        slots = page_text.ranked_slots(page, {})
+        best = max(rank for _, rank, _ in slots)
+        assert [text for _, rank, text in slots if rank == best] == ["Title", "The story is long enough to be most of the page."], page
 
 
 def test_one_row_of_each_group_of_near_copies_stays(spark):
