@@ -1,11 +1,10 @@
-"""Main text of web pages by deducing each site's template.
+"""Main text of web pages by their article tags, page furniture and each site's repeated texts.
 
-The pages of a host come from one template.  Markup tokens (a tag with its class
-and its place in the page) that occur equally often in the same pages form an
-equivalence class; classes found across the host's pages and nested in each other
-are its template, and what lies between their tokens are slots.  A slot whose
-template tokens belong to navigation, notices, forms and the like is dropped, as is
-one that holds the same text on every page; the other slots give the page's text.
+A slot is a block of text with the tags around it.  Slots in navigation, notices,
+forms and the like are dropped.  Where a page marks an article, its slots are the
+page's text as they are.  On other pages, tags and texts that occur equally often in
+the same pages of a host form an equivalence class, and a text in one class with its
+own tags belongs to the host's template and is dropped.
 
 Occurrence vectors are never collected: a sum of page hashes, weighted by count,
 stands for each vector, so a host with a third of all pages is summed up in parts.
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from platewatch.llm.batches import map_texts
 
-# Pages of a host from which a constant text outside the article counts as part of its template.
+# Different pages of a host from which a constant text outside the article counts as part of its template.
 MIN_PAGES = 5
 
 # Parts into which each host's pages are dealt when they meet their template.
@@ -172,8 +171,10 @@ def template_texts(slots: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     token = F.explode(F.flatten(F.transform(F.filter("slots", lambda slot: slot["rank"] == 1), lambda slot: F.array(
         F.struct(slot["path"].alias("path"), F.lit(None).cast("bigint").alias("text")),
         F.struct(slot["path"].alias("path"), F.xxhash64(slot["text"]).alias("text"))))))
-    vectors = (slots.select("host", page.alias("page"), token.alias("token")).groupBy("host", "token")
-               .agg(F.sum("page").alias("vector"), F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages))
+    # Copies of a page tell nothing about its template, so pages with different texts are counted.
+    vectors = (slots.select("host", page.alias("page"), F.xxhash64("slots").alias("content"), token.alias("token"))
+               .groupBy("host", "token").agg(F.sum("page").alias("vector"), F.count_distinct("content").alias("pages"))
+               .where(F.col("pages") >= min_pages))
     # Members of a class occur in the same pages, so a class is no larger than a page.
     classes = vectors.groupBy("host", "vector").agg(F.collect_set("token").alias("tokens"))
     fixed = F.filter("tokens", lambda t: t["text"].isNotNull() & F.exists(

@@ -136,6 +136,12 @@ def test_scripts_end_at_their_own_end_tag():
     assert [text for _, _, text in page_text.blocks(page)] == ["Story", "goes on", "."]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = PAGE.format("<div><h4>A heading</h4><p>The only paragraph</div>")
+    docs = spark.createDataFrame([(i, f"http://c.example/{i}", page) for i in range(6)], "page_id long, url string, html string")
+    assert {r.text for r in page_text.extract_text(docs).collect()} == {"A heading The only paragraph"}
+
+
 def test_names_of_page_wrappers_do_not_hide_the_article():
     story = "<h1>Title</h1><p>The story is long enough to be most of the page.</p>"
     menu = "<div class=menu><ul><li>Home, sweet home, and many more places<li>Elsewhere, and still more of them to see</ul></div>"
