@@ -480,18 +480,23 @@ def _api_days(spark: SparkSession, source_dir: str) -> dict[dt.date, dict[str, s
             for day in days.collect()}
 
 
-def paged_api_read(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of every day that the paged API serves whole, read through the data source."""
+def _api_snapshots(spark: SparkSession, source_dir: str) -> tuple[DataFrame, list[dt.date]]:
+    """Rows of the days that the paged API serves whole, and these days."""
     store = TableStore(spark, store_dir(spark, source_dir, "api"), partition_column="served_on")
     whole = api_runs.read_api_days(store, "rows", _api_days(spark, source_dir))
     if not whole:
-        return spark.createDataFrame([], f"served_on date, {paged_api.SCHEMA_DDL}")
-    return store.read_all("rows", whole).select("served_on", *SOURCE_COLUMNS)
+        return spark.createDataFrame([], f"served_on date, {paged_api.SCHEMA_DDL}"), whole
+    return store.read_all("rows", whole).select("served_on", *SOURCE_COLUMNS), whole
+
+
+def paged_api_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every day that the paged API serves whole, read through the data source."""
+    return _api_snapshots(spark, source_dir)[0]
 
 
 def restaurant_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return every version of each restaurant's profile over the API's days."""
-    return _write_table(spark, source_dir, "restaurant_versions", versions.restaurant_versions(paged_api_read(spark, source_dir)))
+    return _write_table(spark, source_dir, "restaurant_versions", versions.restaurant_versions(*_api_snapshots(spark, source_dir)))
 
 
 def scheduled_runs(spark: SparkSession, source_dir: str, scrape_date: str | None = None) -> DataFrame:

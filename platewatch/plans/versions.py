@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE = ("dba", "boro", "building", "street", "zipcode", "phone", "cuisine_description")
 
 
-def restaurant_versions(rows: DataFrame) -> DataFrame:
+def restaurant_versions(rows: DataFrame, days: list[dt.date]) -> DataFrame:
     """Longest series of successive snapshots that hold a restaurant with the same profile.
 
-    ``rows`` are the snapshots' rows with ``served_on``.  Each snapshot is reduced to one profile
+    ``rows`` are the snapshots' rows with ``served_on``, ``days`` all snapshots, those without rows included.  Each snapshot is reduced to one profile
     per restaurant (the least value of each column) before the window, which then sees at most
     one row per snapshot.  ``valid_to`` is the first snapshot without the version, NULL while it holds.
     """
-    # One row per snapshot, so its window and the broadcast stay small.
-    by_day = Window.orderBy("served_on")
-    snapshots = (rows.groupBy("served_on").agg(F.lit(1).alias("one"))
-                 .select("served_on", F.row_number().over(by_day).alias("number"),
-                         F.lead("served_on").over(by_day).alias("next_day")))
+    # One row per snapshot, so the broadcast stays small.
+    days = sorted(days)
+    snapshots = rows.sparkSession.createDataFrame(
+        [(day, number, following) for number, (day, following) in enumerate(zip(days, [*days[1:], None]))],
+        "served_on date, number int, next_day date")
     profiles = (rows.where(F.col("camis").isNotNull()).groupBy("served_on", "camis")
                 .agg(*(F.min(c).alias(c) for c in PROFILE))
                 .join(F.broadcast(snapshots), "served_on"))

@@ -167,9 +167,8 @@ class TableStore:
         return self._read(name, values)
 
     def dates(self, name: str) -> list[dt.date]:
-        """Partition values that hold rows, ascending (no data is read)."""
-        manifest = self._manifest(name)
-        return sorted(_value(value) for value, part in manifest["parts"].items() if part["rows"] != 0) if manifest else []
+        """Stored partition values, ascending, those without rows included (no data is read)."""
+        return sorted(self.load_ids(name))
 
     def latest_date(self, name: str) -> dt.date | None:
         dates = self.dates(name)

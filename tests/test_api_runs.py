@@ -57,14 +57,14 @@ def test_scheduled_runs_keep_tables_when_a_read_fails(spark, scratch_dir, served
 
 
 def test_versions_end_on_changes_and_absence(spark):
-    # Days 1 to 5; x changes its name and back, y is missing on day 3.
+    # Days 1 to 6; x changes its name and back, y is missing on day 3, day 6 has no rows at all.
     rows = [(dt.date(2026, 1, d), "x", name) for d, name in enumerate(["a", "a", "b", "a", "a"], 1)]
     rows += [(dt.date(2026, 1, d), "y", None) for d in (1, 2, 4, 5)] + [(dt.date(2026, 1, 1), None, "z")]
     columns = "".join(f", {c} string" for c in ("boro", "building", "street", "zipcode", "phone", "cuisine_description"))
     df = spark.createDataFrame([(*r, *[None] * 6) for r in rows], "served_on date, camis string, dba string" + columns)
     got = sorted((r["camis"], r["version"], r["dba"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day)
-                 for r in restaurant_versions(df).collect())
-    assert got == [("x", 1, "a", 1, 3), ("x", 2, "b", 3, 4), ("x", 3, "a", 4, None), ("y", 1, None, 1, 3), ("y", 2, None, 4, None)]
+                 for r in restaurant_versions(df, [dt.date(2026, 1, d) for d in range(1, 7)]).collect())
+    assert got == [("x", 1, "a", 1, 3), ("x", 2, "b", 3, 4), ("x", 3, "a", 4, 6), ("y", 1, None, 1, 3), ("y", 2, None, 4, 6)]
 
 
 def test_archive_reads_every_page_file_and_skips_others(spark, scratch_dir):

@@ -136,12 +136,25 @@ def test_landing_reruns_and_failures(spark, scratch_dir):
     with pytest.raises(snapshots.IncompleteRunError):
         snapshots.daily_scrape(store, tables, c3, p3, "2023-01-06")
     assert store.read("2023-01-06").count() == 3 and tables.read(snapshots.FACT_TABLE).count() == 3
-    # A whole re-run with no rows clears its date.
+    # A whole re-run with no rows clears its date, which stays the newest landed one.
     c4, p4 = run_tables(spark, [(5, "2023-01-06", 200, 0, 4, [], {})])
     snapshots.daily_scrape(store, tables, c4, p4, "2023-01-06")
-    assert store.dates() == [dt.date(2023, 1, 5)]
-    history = {r["scrape_date"]: r["status"] for r in snapshots.snapshot_history(store).collect()}
-    assert history == {dt.date(2023, 1, 5): "active"}
+    assert store.dates() == [dt.date(2023, 1, 5), dt.date(2023, 1, 6)]
+    assert tables.read(snapshots.FACT_TABLE).count() == 0
+    assert snapshots.load_fact_table(store, tables) == 0
+    history = {r["scrape_date"]: tuple(r)[1:] for r in snapshots.snapshot_history(store).collect()}
+    assert history == {dt.date(2023, 1, 5): (1, 5, 5, 2, "archived"), dt.date(2023, 1, 6): (5, 0, 0, 0, "active")}
+    merged = snapshots.history_merge(store, tables)
+    assert merged.count() == 5 and not merged.where("present").count()
+
+
+def test_daily_scrape_passes_over_a_failed_later_run(spark, scratch_dir):
+    store = snapshots.SnapshotStore(spark, scratch_dir)
+    tables = TableStore(spark, scratch_dir + "/tables")
+    rows = [source_row(i) for i in range(5)]
+    counts, pages = run_tables(spark, [(1, "2023-01-05", 200, 5, 4, rows, {}), (2, "2023-01-05", 500, 5, 4, [], {})])
+    assert snapshots.daily_scrape(store, tables, counts, pages) == dt.date(2023, 1, 5)
+    assert tables.read(snapshots.FACT_TABLE).count() == 5
 
 
 def test_snapshot_changes_and_history_merge(spark, scratch_dir):
