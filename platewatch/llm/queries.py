@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.llm import (byte_pieces, common_lines, license_scan, line_rules, packing, page_text, personal_data,
-                            quality_ranking, simhash, vector_search)
+from platewatch.llm import (byte_pieces, common_lines, license_scan, line_rules, minhash, packing, page_text, personal_data,
+                            quality_ranking, simhash, source_divergence, vector_search)
 from platewatch.session import read_table
 
 
@@ -100,3 +100,14 @@ def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_text(read_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each source of a language, how far the others are from it in their word use, and its most overused terms."""
+    return source_divergence.source_divergence(read_table(spark, source_dir, "documents"), min_docs=30, top_terms=50)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least 80 percent alike, one of each group to be kept."""
+    groups = minhash.near_copies(read_table(spark, source_dir, "documents"), shingle_words=2, min_percent=80)
+    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
