@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.plans import analyses, approx, current, history, links, names, prediction, quality, rankings, search, serving, trends, versions
+from platewatch.plans import analyses, approx, current, history, links, names, nearby, prediction, quality, rankings, search, serving, trends, versions
 from platewatch.plans import refresh as refresh_plan
 from platewatch.schema import SOURCE_COLUMNS
 from platewatch.session import read_table, store_dir, stream_path, table_fingerprint
@@ -24,6 +24,7 @@ from platewatch.sources import api_runs, paged_api, recorded_api, responses, sna
 from platewatch.sources.tables import TableStore, as_date
 from platewatch.streaming import inspections as inspection_streams
 from platewatch.streaming import pages as page_streams
+from platewatch.streaming.reinspections import ReinspectionStream
 
 log = logging.getLogger(__name__)
 
@@ -547,6 +548,24 @@ def streaming_page_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_streams.PageLandingStream(spark, f"{root}/state").run(stream, f"{root}/checkpoint")
 
 
+def missing_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests that scraper runs still lack a good answer to, from the response streams (restartable)."""
+    root = _stream_root(spark, source_dir, "missing")
+    counts, pages = _responses(spark, source_dir)
+    requests = page_streams.MissingRequestStream(spark, f"{root}/state")
+    requests.run(page_streams.read_response_streams(spark, stream_path(source_dir, "count_responses"),
+                                                    stream_path(source_dir, "page_responses"), counts.schema, pages.schema), f"{root}/checkpoint")
+    return requests.missing()
+
+
+def overdue_reinspections(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Failed initial inspections overdue for re-inspection, from the inspection stream (restartable)."""
+    root = _stream_root(spark, source_dir, "reinspections")
+    state = ReinspectionStream(spark, f"{root}/state")
+    state.run(inspection_streams.read_inspection_stream(spark, stream_path(source_dir, "inspections")), f"{root}/checkpoint")
+    return state.overdue(days)
+
+
 # --- names, cuisines and prediction --------------------------------------------------
 
 def chain_name_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -578,6 +597,27 @@ def grades_held_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.grades_held_by_month(_inspections(spark, source_dir))
 
 
+def violations_under_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations found while a restaurant displayed each grade."""
+    return trends.violations_under_grade(_inspections(spark, source_dir))
+
+
+def a_grade_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long restaurants of each cuisine keep their A."""
+    return trends.a_grade_survival(_inspections(spark, source_dir))
+
+
+def nearest_a_grade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each restaurant without an A, the nearest one of its cuisine that has one."""
+    return nearby.nearest_a_grade(_latest_shared(spark, source_dir))
+
+
+def similar_names(spark: SparkSession, source_dir: str, min_length: int = 8) -> DataFrame:
+    """Pairs of trading names that differ by a typing error or two, over both inspection tables."""
+    rows = [read_table(spark, source_dir, name).select("camis", "dba") for name in ("inspections", "visit_history")]
+    return names.similar_names(rows[0].unionByName(rows[1]), min_length)
+
+
 def violation_factor_association(spark: SparkSession, source_dir: str) -> DataFrame:
     """How strongly each violation code depends on cuisine, borough and season."""
     return trends.violation_factor_association(_latest(spark, source_dir))

@@ -17,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.operators.typos import one_or_two_edits_apart
+from platewatch.session import ensure_checkpoint_dir
+
 # Words that do not distinguish one trading name from another: articles,
 # conjunctions and company-form suffixes.
 NAME_STOP_WORDS: tuple[str, ...] = (
@@ -145,3 +148,19 @@ def cuisine_correction(before: DataFrame, after: DataFrame) -> DataFrame:
                         F.col("rank").alias("rank_before"))
     same = F.col(keys[0]).eqNullSafe(F.col(f"old_{keys[0]}")) & F.col(keys[1]).eqNullSafe(F.col(f"old_{keys[1]}"))
     return after.join(old, same, "left").select(*keys, "count", "rank", "count_before", "rank_before")
+
+
+def similar_names(inspections: DataFrame, min_length: int = 8) -> DataFrame:
+    """Pairs of trading names that one or two typing errors turn into each other, with their locations.
+
+    Names are compared in lower case and with single blanks; accents and punctuation count.
+    Names of fewer than ``min_length`` characters are left out.
+    """
+    ensure_checkpoint_dir(inspections.sparkSession)
+    name = F.btrim(F.regexp_replace(F.lower("dba"), r"(?U)\s+", " "))
+    held = (inspections.where(F.col("camis").isNotNull() & F.col("dba").isNotNull())
+            .select(name.alias("text"), "camis").where(F.length("text") >= min_length)
+            .groupBy("text").agg(F.count_distinct("camis").alias("locations")).checkpoint())
+    a, b = (held.select(F.col("text").alias(x), F.col("locations").alias(f"locations_{x}")) for x in "ab")
+    return (one_or_two_edits_apart(held.select("text")).join(a, "a").join(b, "b")
+            .select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "edits", "locations_a", "locations_b"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions import is_issued_grade, season_of_month
+from platewatch.operators import real_inspection_rows
 from platewatch.plans.analyses import gradable_rows
+from platewatch.schema import LETTER_GRADES
 
 
 def grades_held_by_month(inspections: DataFrame) -> DataFrame:
@@ -37,6 +39,54 @@ def grades_held_by_month(inspections: DataFrame) -> DataFrame:
                     (F.col("restaurants") / F.sum("restaurants").over(Window.partitionBy("month"))).alias("share")))
 
 
+def violations_under_grade(inspections: DataFrame) -> DataFrame:
+    """Violations found while a restaurant displayed each grade, and how long it had held it.
+
+    The grade in force is that of the latest graded day before a violation's day.  Violations
+    are first counted per restaurant, day and code; a restaurant's days and graded days are
+    then sorted together, so the window sees at most two rows per day, whatever the rows.
+    """
+    found = (real_inspection_rows(inspections).where(F.col("violation_code").isNotNull())
+             .groupBy("camis", "day", "violation_code")
+             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("critical_flag") == "Critical", 1)).alias("critical"))
+             .groupBy("camis", "day").agg(F.collect_list(F.struct("violation_code", "n", "critical")).alias("codes")))
+    graded = (gradable_rows(inspections).where(is_issued_grade("grade"))
+              .groupBy("camis", F.to_date("inspection_date").alias("day")).agg(F.min("grade").alias("given")))
+    before = (Window.partitionBy("camis").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1))
+    held = F.last(F.when(F.col("given").isNotNull(), F.struct("given", F.col("day").alias("since"))), ignorenulls=True).over(before)
+    rows = (found.unionByName(graded, allowMissingColumns=True).withColumn("held", held)
+            .select("camis", F.col("held.given").alias("grade"), F.datediff("day", "held.since").alias("days"), F.inline("codes")))
+    return (rows.groupBy("grade", "violation_code", "camis")
+            .agg(F.sum("n").alias("n"), F.sum("critical").alias("critical"), F.sum(F.col("n") * F.col("days")).alias("days"))
+            .groupBy("grade", "violation_code")
+            .agg(F.sum("n").alias("violations"), F.sum("critical").alias("critical"), F.count(F.lit(1)).alias("restaurants"),
+                 (F.sum("days") / F.sum("n")).alias("avg_days")))
+
+
+def a_grade_survival(inspections: DataFrame) -> DataFrame:
+    """Share of restaurants per cuisine that still have their A after each number of days at which one lost it.
+
+    A restaurant counts from its first A to its first later B or C.  One that never lost its A
+    counts as holding it up to its last graded day and leaves the group at risk after that
+    (the Kaplan-Meier estimate).  Windows see one row per cuisine and number of days.
+    """
+    cuisines = (inspections.where(F.col("camis").isNotNull())
+                .groupBy("camis").agg(F.min("cuisine_description").alias("cuisine_description")))
+    days = (real_inspection_rows(inspections).where(F.col("grade").isin(*LETTER_GRADES))
+            .groupBy("camis", "day").agg(F.min("grade").alias("grade")))
+    first_a = F.min(F.when(F.col("grade") == "A", F.col("day"))).over(Window.partitionBy("camis"))
+    held = (days.withColumn("since", first_a).where(F.col("day") >= F.col("since"))
+            .groupBy("camis", "since").agg(F.min(F.when(F.col("grade") != "A", F.col("day"))).alias("lost_on"), F.max("day").alias("last"))
+            .select("camis", F.datediff(F.coalesce("lost_on", "last"), "since").alias("days"), F.col("lost_on").isNotNull().alias("is_lost")))
+    counts = (held.join(cuisines, "camis").groupBy("cuisine_description", "days")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_lost").alias("lost")))
+    by_cuisine = Window.partitionBy("cuisine_description")
+    at_risk = F.sum("n").over(by_cuisine.orderBy(F.desc("days")))
+    still = F.product(1 - F.col("lost") / F.col("at_risk")).over(by_cuisine.orderBy("days"))
+    return (counts.withColumn("at_risk", at_risk).where(F.col("lost") > 0)
+            .select("cuisine_description", "days", "at_risk", "lost", still.alias("still_a")))
+
+
 FACTORS: dict[str, str] = {"cuisine": "cuisine_description", "boro": "boro", "season": "season"}
 
 
