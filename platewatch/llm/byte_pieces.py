@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import re
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
@@ -28,8 +27,13 @@ from platewatch.llm.batches import map_texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Space-delimited chunks whose ids a worker remembers; later new ones are encoded each time.
-REMEMBERED_CHUNKS = 600_000
+# Space-delimited chunks whose ids a worker remembers, as the memory that they take; later new ones are encoded each time.
+REMEMBERED_BYTES = 64 * 2 ** 20
+# What a chunk takes beside its letters and ids.
+CHUNK_BYTES = 200
+# New chunks encoded together, and characters of text handled together.
+CHUNKS_AT_ONCE = 20_000
+CHARS_AT_ONCE = 1_000_000
 
 LOOSE_SPACE = re.compile(r" (?:\s|$)|\x00")
 BEFORE_WORD = re.compile(r"(?= \S)")
@@ -81,7 +85,8 @@ class ByteCodec:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._split = regex.compile(pattern)
         self._to_chars = dict(enumerate(byte_characters()))
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
+        self._free = REMEMBERED_BYTES
         # A match that is itself a token is that token, even where no merges lead to it.
         pieces = [self._as_piece(token) for token in tokens]
         self._whole = {piece: [rank] for rank, (piece, ids) in enumerate(
@@ -90,15 +95,24 @@ class ByteCodec:
     def _as_piece(self, data: bytes) -> str:
         return data.decode("latin-1").translate(self._to_chars)
 
-    def _encode_chunks(self, chunks: list[str]) -> dict[str, tuple[int, ...]]:
+    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
+        """The ids of each chunk as 32-bit numbers."""
         matches = [[chunk] if chunk[1:].isalpha() and chunk[0] == " " else self._split.findall(chunk)
                    for chunk in chunks]
         pieces = [self._as_piece(match.encode()) for found in matches for match in found]
-        ids = iter(self._model.encode(pieces, num_threads=1))
+        ids = self._model.encode(pieces, num_threads=1)
         if self._whole:
-            ids = iter([self._whole.get(piece, own) for piece, own in zip(pieces, ids, strict=True)])
-        return {chunk: tuple(chain.from_iterable(islice(ids, len(found))))
-                for chunk, found in zip(chunks, matches, strict=True)}
+            ids = [self._whole.get(piece, own) for piece, own in zip(pieces, ids, strict=True)]
+        data = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+        ends = np.cumsum([0, *map(len, ids)])[np.cumsum([0, *map(len, matches)])] * 4
+        return {chunk: data[start:end] for chunk, start, end in zip(chunks, ends[:-1].tolist(), ends[1:].tolist(), strict=True)}
+
+    def _remember(self, ids: dict[str, bytes]) -> None:
+        for chunk, own in ids.items():
+            self._free -= CHUNK_BYTES + len(chunk) + len(own)
+            if self._free < 0:
+                break
+            self._known[chunk] = own
 
     @staticmethod
     def _chunks_of(text: str) -> list[str]:
@@ -109,17 +123,26 @@ class ByteCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text.  Chunks met before are looked up, new ones encoded together."""
-        cut = [self._chunks_of(text) for text in texts]
-        new = self._encode_chunks(list(set().union(*cut).difference(self._known)))
-        if len(self._known) < REMEMBERED_CHUNKS:
-            self._known.update(new)
-            new = self._known
-        else:
-            new = ChainMap(self._known, new)
-        return [np.fromiter(chain.from_iterable(map(new.__getitem__, chunks)), np.int32) for chunks in cut]
+        found, start = [], 0
+        while start < len(texts):
+            end, chars = start + 1, len(texts[start])
+            while end < len(texts) and chars + len(texts[end]) <= CHARS_AT_ONCE:
+                chars += len(texts[end])
+                end += 1
+            cut = [self._chunks_of(text) for text in texts[start:end]]
+            ids = {chunk: self._known.get(chunk) for chunk in set().union(*cut)}
+            new = iter([chunk for chunk, own in ids.items() if own is None])
+            while part := list(islice(new, CHUNKS_AT_ONCE)):
+                encoded = self._encode_chunks(part)
+                ids.update(encoded)
+                if self._free > 0:
+                    self._remember(encoded)
+            found += [np.frombuffer(b"".join(map(ids.__getitem__, chunks)), np.int32) for chunks in cut]
+            start = end
+        return found
 
     def decode(self, ids: list[int] | np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return b"".join(map(self.tokens.__getitem__, np.asarray(ids).tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -128,12 +151,14 @@ def _codec(model: bytes, tokens: tuple[bytes, ...], pattern: str) -> ByteCodec:
 
 
 def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
+                 pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """(id, token_ids): the ranks of every whole text, in one pass without a shuffle.
 
-    The rank file is read on the driver and sent to the workers (its size is
-    fixed by the vocabulary).  NULL and empty texts give an empty array; repeated
-    rows are encoded one by one; other columns are not read.
+    With ``decoded`` a column of that name has the bytes that the ids stand for, from the
+    same pass.  The rank file is read on the driver and sent to the workers (its size is
+    fixed by the vocabulary).  NULL and empty texts give an empty array; repeated rows are
+    encoded one by one; very long texts are encoded whole, and a worker takes memory in
+    proportion to the longest; other columns are not read; an empty table gives no rows.
     """
     tokens = tuple(read_ranks(rank_file))
     model = serialise_model(list(tokens))
@@ -142,9 +167,10 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
         codec = _codec(model, tokens, pattern)
         ids = codec.encode(texts)
         offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))]
+        columns = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))]
+        return [*columns, pa.array(map(codec.decode, ids), pa.binary())] if decoded else columns
 
-    return map_texts(docs, id_col, text_col, "token_ids array<int>", rows)
+    return map_texts(docs, id_col, text_col, "token_ids array<int>" + ", decoded binary" * decoded, rows)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str, id_col: str = "doc_id",

@@ -23,8 +23,8 @@ def _tokenizer(name: str) -> str:
 def byte_token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the bytes they decode to."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_pieces.encode_texts(read_table(spark, source_dir, "documents"), ranks)
-    return byte_pieces.decode_ids(encoded, ranks).select(
+    encoded = byte_pieces.encode_texts(read_table(spark, source_dir, "documents"), ranks, decoded=True)
+    return encoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -49,8 +49,23 @@ def test_byte_pieces_equal_tiktoken_and_round_trip(frame):
     plain = tiktoken.Encoding("plain", pat_str=byte_pieces.SPLIT_PATTERN, special_tokens={},
                               mergeable_ranks={token: rank for rank, token in enumerate(tokens)})
     found = byte_pieces.decode_ids(byte_pieces.encode_texts(docs, ranks), ranks).collect()
-    assert Counter((tuple(r.token_ids), bytes(r.decoded)) for r in found) == Counter(
-        (tuple(plain.encode_ordinary(text)), text.encode()) for text in texts)
+    expected = Counter((tuple(plain.encode_ordinary(text)), text.encode()) for text in texts)
+    assert Counter((tuple(r.token_ids), bytes(r.decoded)) for r in found) == expected
+    found = byte_pieces.encode_texts(docs, ranks, decoded=True).collect()
+    assert Counter((tuple(r.token_ids), bytes(r.decoded)) for r in found) == expected
+
+
+def test_remembered_chunks_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(byte_pieces, "REMEMBERED_BYTES", 100_000)
+    monkeypatch.setattr(byte_pieces, "CHARS_AT_ONCE", 3_000)
+    tokens = byte_pieces.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    codec = byte_pieces.ByteCodec(tokens, byte_pieces.serialise_model(tokens))
+    draw = random.Random(1)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=7)) for _ in range(1_000)) for _ in range(20)]
+    for _ in range(2):  # remembered and new chunks give the same ids
+        assert [codec.decode(ids).decode() for ids in codec.encode(texts)] == texts
+    held = sum(byte_pieces.CHUNK_BYTES + len(chunk) + len(ids) for chunk, ids in codec._known.items())
+    assert 90_000 < held <= 100_000
 
 
 def test_packing_cuts_each_document_into_powers_of_two(frame):
