@@ -39,11 +39,12 @@ def terms(text: str) -> list[bytes]:
     return text.encode().translate(_TERM_BYTES).split()
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs): occurrences of each term and the documents that hold it.
+def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """(lang, term, n, sources) of the terms that at least ``min_docs`` documents of a language hold.
 
-    ``docs`` has the text columns lang, source and text.  Counts are added up within
-    a task before they are shuffled.
+    ``docs`` has the text columns lang, source and text; ``sources`` has the term's count
+    in each source that uses it.  Counts are added up within a task and then shuffled once,
+    by language and term, so the many rare terms go no further.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict = defaultdict(Counter)
@@ -69,7 +70,11 @@ def term_counts(docs: DataFrame) -> DataFrame:
             yield rows()
 
     partial = docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, n bigint, docs bigint")
-    return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    by_source = (partial.repartition("lang", "term").groupBy("lang", "term", "source")
+                 .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    return (by_source.groupBy("lang", "term")
+            .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sources"))
+            .where(F.col("docs") >= min_docs).drop("docs"))
 
 
 def _share(n: Column, total: Column) -> Column:
@@ -135,7 +140,9 @@ def tree_corrections(rows: DataFrame) -> DataFrame:
                      names.dictionary.take(pa.array(key % n_names)), pa.array(np.concatenate(values))], ["lang", "a", "b", "value"])
 
     # Neighbours in the order of paths share the most nodes; a range of rows is a task, whatever language it holds.
-    ordered = rows.select("lang", "path", "terms").repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
+    # Ranges are drawn up from the beginnings of paths, which keeps the sample that the driver gets small.
+    ordered = (rows.select("lang", "path", "terms").repartitionByRange("lang", F.slice("path", 1, 3), F.xxhash64("path"))
+               .sortWithinPartitions("lang", "path"))
     return (ordered.mapInArrow(run, "lang string, a string, b string, value bigint")
             .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
 
@@ -173,10 +180,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50)
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = term_counts(texts).checkpoint()
-    kept = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
-            .where(F.col("docs") >= min_docs).drop("docs"))
-    rows = counts.drop("docs").join(kept, ["lang", "term"])
+    kept = frequent_terms(texts, min_docs).withColumnRenamed("n", "lang_n").checkpoint()
+    rows = kept.select("lang", "term", "lang_n", F.inline("sources"))
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), (F.sum("lang_n") + ADDED * F.count(F.lit(1))).alias("lang_total"))
     total = F.coalesce("n", F.lit(0)) + ADDED * F.col("n_terms")
     groups = (texts.select("lang", "source").distinct()
