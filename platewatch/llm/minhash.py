@@ -13,7 +13,7 @@ may reach the threshold are confirmed on the whole sets of shingles.
 Documents with equal sets are one class from the start.  Classes that share a band are
 first compared with the least of them only, which joins a group of near copies of any size
 with one link for each class.  After that only pairs of classes that are still apart are
-compared, in blocks of bounded size.
+compared, in blocks of bounded size, and again one link is enough to join two groups.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ BUCKETS = 160
 BAND = 4
 MANTISSA = 10
 SHINGLES_AT_ONCE = 4_096
-BLOCK = 2_000
+# Shingles and registers that a task gets of a band at a time, on each side.
+BLOCK = 1_000_000
 PAIRS_AT_ONCE = 50_000
 
 _DRAW = np.random.default_rng(17)
@@ -121,55 +122,68 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose whole sets reach the threshold, ``docs`` being (id, text)."""
+def _class_sets(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, hashes): the whole shingle sets of ``classes``, from one text of each in ``docs`` (id, text)."""
     def hashed(texts: list[str]) -> list[pa.Array]:
         sets = [shingles(text, shingle_words).tobytes() for text in texts]
-        return [pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), pa.array(sets, pa.large_binary()).cast(pa.binary())]
+        return [pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), pa.array(sets, pa.binary())]
 
+    # Rows that share the id of a class but not its text have another digest.
+    texts = docs.join(classes.select("least").distinct(), F.col("id").eqNullSafe(F.col("least")), "left_semi")
+    return (map_texts(texts, "id", "text", "digest binary, hashes binary", hashed)
+            .join(classes.select("node", "digest"), "digest").dropDuplicates(["node"]).select("node", "hashes"))
+
+
+def _reaches(a: bytes, b: bytes, percent: int) -> bool:
+    """Whether two whole sets, given as ascending hashes, are at least ``percent`` percent alike."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    common = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose whole sets reach the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                common = np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            keep = [_reaches(a.as_buffer(), b.as_buffer(), percent) for a, b in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = (classes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-              .select("node", "digest", F.col("least").alias("named")))
-    # A text is hashed again only if its class is in a pair.  Rows that share the id but not the text have another digest.
-    texts = docs.join(wanted.select("named").distinct(), F.col("id").eqNullSafe(F.col("named")), "left_semi")
-    sets = (map_texts(texts, "id", "text", "digest binary, hashes binary", hashed)
-            .join(wanted.select("node", "digest"), "digest").groupBy("node").agg(F.first("hashes").alias("hashes")).checkpoint())
     a, b = (sets.select(F.col("node").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
     return pairs.join(b, "b").join(a, "a").select("a", "b", "set_a", "set_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _still_apart(banded: DataFrame, classes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of classes that share a band but aren't in one component of ``links`` yet.
+def _links_between(banded: DataFrame, classes: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that join the components of ``links`` wherever two classes of a band reach the threshold.
 
     The members of a band outside its largest component are compared with all members,
-    both sides in blocks, so that no task gets a whole band.
+    both sides in blocks, so that no task gets a whole band.  A task confirms likely pairs
+    on their whole sets, the most similar first, and passes over those that its links
+    already join, so it gives fewer links than it has classes.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
+        joined: dict[int, int] = {}
         for frame in frames:
             # A group may go on in the next frame: keep the last one back.
             rows = pd.concat([*held, frame], ignore_index=True)
             last = rows["group"].to_numpy() == rows["group"].iloc[-1]
             held = [rows[last]]
-            yield from compare(rows[~last])
+            yield from compare(rows[~last], joined)
         if held:
-            yield from compare(held[0])
+            yield from compare(held[0], joined)
 
-    def compare(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    def compare(rows: pd.DataFrame, joined: dict[int, int]) -> Iterator[pd.DataFrame]:
         if not len(rows):
             return
-        group = rows["group"].to_numpy()
-        asks = rows["asks"].to_numpy()
-        node, root, size = (rows[c].to_numpy() for c in ("node", "root", "n_shingles"))
-        packed = np.stack(rows["registers"].to_numpy()).view(np.uint16)
+
+        def find(x: int) -> int:
+            while x in joined:
+                joined[x], x = joined.get(joined[x], joined[x]), joined[x]
+            return x
+
+        group, asks, node, root, size, band, hashes = (
+            rows[c].to_numpy() for c in ("group", "asks", "node", "root", "n_shingles", "band", "hashes"))
+        bands = np.stack(rows["registers"].to_numpy())
         # Within a group the members that ask stand before those that answer.
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         ends = np.r_[starts[1:], len(group)]
@@ -177,39 +191,46 @@ def _still_apart(banded: DataFrame, classes: DataFrame, links: DataFrame, percen
         answers_from = starts + np.add.reduceat(asks.astype(np.int64), starts)
         query = np.flatnonzero(asks)
         count = (ends - answers_from)[place[query]]
-        cut = np.searchsorted(np.cumsum(count), np.arange(PAIRS_AT_ONCE, count.sum() + PAIRS_AT_ONCE, PAIRS_AT_ONCE))
-        for q, n in zip(np.split(query, np.unique(cut)), np.split(count, np.unique(cut))):
-            if not n.sum():
-                continue
+        cuts = np.unique(np.searchsorted(np.cumsum(count), np.arange(PAIRS_AT_ONCE, count.sum(), PAIRS_AT_ONCE)))
+        found = []
+        for q, n in zip(np.split(query, cuts), np.split(count, cuts)):
             a = np.repeat(q, n)
             b = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(answers_from[place[q]], n)
             small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
             open_ = (root[a] != root[b]) & (100 * small >= percent * large)
             a, b = a[open_], b[open_]
-            likely = similarity((packed[a] == packed[b]).sum(axis=1), size[a], size[b]) >= _lowest_estimate(percent)
-            a, b = node[a[likely]], node[b[likely]]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            estimate = similarity((bands[a].view(np.uint16) == bands[b].view(np.uint16)).sum(axis=1), size[a], size[b])
+            # A pair is looked at in the first band that it shares.
+            likely = (estimate >= _lowest_estimate(percent)) & ((bands[a] == bands[b]).argmax(axis=1) == band[a])
+            a, b, estimate = a[likely], b[likely], estimate[likely]
+            for i in np.argsort(-estimate, kind="stable"):
+                x, y = find(root[a[i]]), find(root[b[i]])
+                if x != y and _reaches(hashes[a[i]], hashes[b[i]], percent):
+                    joined[max(x, y)] = min(x, y)
+                    found.append((node[a[i]], node[b[i]]))
+        if found:
+            yield pd.DataFrame(found, columns=["a", "b"])
 
     roots = edge_components(links).withColumnRenamed("node", "moved")
     members = (banded.join(roots, F.col("node") == F.col("moved"), "left")
-               .select("band", "key", "node", F.coalesce("component", "node").alias("root")))
-    sizes = members.groupBy("band", "key", "root").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (sizes.groupBy("band", "key").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("main"))
-             .where(F.col("size") > F.col("main.n")))
-    blocks = F.ceil(F.col("size") / BLOCK), F.ceil((F.col("size") - F.col("main.n")) / BLOCK)
-    dealt = members.join(mixed.select("band", "key", F.col("main.root").alias("main"), blocks[0].alias("answer_blocks"),
-                                      blocks[1].alias("ask_blocks")), ["band", "key"])
+               .select("band", "key", "node", "weight", F.coalesce("component", "node").alias("root")))
+    sizes = members.groupBy("band", "key", "root").agg(F.sum("weight").alias("weight"))
+    mixed = (sizes.groupBy("band", "key").agg(F.sum("weight").alias("weight"), F.max(F.struct("weight", "root")).alias("main"))
+             .where(F.col("weight") > F.col("main.weight"))
+             .select("band", "key", F.col("main.root").alias("main"), F.ceil(F.col("weight") / BLOCK).alias("answer_blocks"),
+                     F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK).alias("ask_blocks")))
+    dealt = members.drop("weight").join(mixed, ["band", "key"])
 
     def copies(rows: DataFrame, asks: bool) -> DataFrame:
         own, other = ("ask_blocks", "answer_blocks") if asks else ("answer_blocks", "ask_blocks")
         rows = (rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1))))
-        return rows.select(F.xxhash64("band", "key", "ask_blocks", "answer_blocks").alias("group"), F.lit(asks).alias("asks"), "node", "root")
+        group = F.xxhash64("band", "key", "ask_blocks", "answer_blocks").alias("group")
+        return rows.select(group, "band", F.lit(asks).alias("asks"), "node", "root")
 
     both = copies(dealt.where(F.col("root") != F.col("main")), True).union(copies(dealt, False))
-    return (both.join(classes.select("node", "n_shingles", "registers"), "node")
-            .repartition("group").sortWithinPartitions("group", F.desc("asks"))
-            .mapInPandas(run, "a bigint, b bigint").distinct())
+    return (both.join(classes.select("node", "n_shingles", "registers"), "node").join(sets, "node")
+            .repartition("group").sortWithinPartitions("group", F.desc("asks")).mapInPandas(run, "a bigint, b bigint"))
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, id_col: str = "doc_id",
@@ -228,18 +249,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80,
     classes = (marked.where(F.col("n_shingles") > 0).groupBy("digest")
                .agg(F.min("id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    banded = classes.select("node", F.posexplode("registers").alias("band", "key"))
+    # Classes weigh what they take in memory: their shingles and their registers.
+    weight = F.col("n_shingles") + BUCKETS // BAND
+    banded = classes.select("node", weight.alias("weight"), F.posexplode("registers").alias("band", "key"))
     heads = (banded.groupBy("band", "key").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("size"))
              .where(F.col("size") > 1).checkpoint())
-    members = banded.join(heads, ["band", "key"])
+    members = banded.join(heads, ["band", "key"]).checkpoint()
+    sets = _class_sets(docs, classes.join(members.select("node").distinct(), "node"), shingle_words).checkpoint()
 
-    stars = _likely(members.where(F.col("node") != F.col("head")).select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(),
-                    classes, min_percent).checkpoint()
-    links = _confirmed(stars, docs, classes, shingle_words, min_percent).checkpoint()
+    stars = members.where(F.col("node") != F.col("head")).select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    links = _confirmed(_likely(stars, classes, min_percent), sets, min_percent).checkpoint()
     # A band of two classes is settled by its star.
-    rest = _still_apart(members.where(F.col("size") > 2).select("band", "key", "node"), classes, links, min_percent)
-    rest = rest.join(stars, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(_confirmed(rest, docs, classes, shingle_words, min_percent))
+    links = links.union(_links_between(members.where(F.col("size") > 2), classes, sets, links, min_percent))
 
     roots = edge_components(links).withColumnRenamed("node", "moved")
     named = (classes.join(roots, F.col("node") == F.col("moved"), "left")

@@ -53,7 +53,7 @@ def docs():
     return [*enumerate(rows), (3, rows[3]), (None, rows[5]), (None, "a text of its own")]
 
 
-@pytest.mark.parametrize(("block", "k"), [(2_000, 2), (5, 2), (2_000, 5)])
+@pytest.mark.parametrize(("block", "k"), [(1_000_000, 2), (300, 2), (1_000_000, 5)])
 def test_near_copies_against_all_pairs(spark, docs, monkeypatch, block, k):
     monkeypatch.setattr(minhash, "BLOCK", block)
     table = spark.createDataFrame([(i, text, "x", 1) for i, text in docs], "doc_id long, text string, id string, node int")
