@@ -1,9 +1,11 @@
 """Line-first cleaning of documents.
 
-Every line is judged on its own by rules on punctuation, navigation and
-boilerplate.  Failing lines are removed, and a document that loses too much of
-its text with them is rejected.  Counts over the whole text (short texts, text
-that repeats itself) reject a document before that.
+Every line is judged by rules on punctuation, navigation and boilerplate.  A short
+line may be a heading, a reply or an item of a menu, so it is judged by its
+neighbours: a menu is a run of short lines without closing punctuation.  Failing
+lines are removed, and a document that loses too much of its text with them is
+rejected.  Counts over the whole text (short texts, text that repeats itself)
+reject a document before that.
 """
 
 from __future__ import annotations
@@ -20,6 +22,11 @@ SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 LOWER = bytes(range(ord("a"), ord("z") + 1))
 WINDOW = 8
+# A menu on several lines has at least so many, of at most so many words each.
+MENU_LINES = 3
+MENU_WORDS = 3
+# A line that ends so, quotes and brackets aside, is a sentence.
+CLOSING = tuple(mark.encode() for mark in ".!?:;…。！？؟।")
 
 # Words that make up menus, and phrases of notices and page furniture.
 NAVIGATION_WORDS = frozenset(
@@ -75,17 +82,45 @@ def mostly_boilerplate(lowered: bytes) -> bool:
     return 2 * sum(len(phrase[0]) for phrase in BOILERPLATE.finditer(lowered)) > len(lowered.strip())
 
 
+def is_closed(line: bytes) -> bool:
+    """Whether a line ends as a sentence does."""
+    return line.rstrip(SPACE + b"\"')]*").endswith(CLOSING)
+
+
+def navigation_words(line: bytes) -> int:
+    return sum(word.strip(b".,:;!?") in NAVIGATION_WORDS for word in line.lower().split())
+
+
+def menu_lines(lines: list[bytes]) -> set[int]:
+    """Places of lines in runs of short lines without closing punctuation that are mostly navigation words."""
+    found: set[int] = set()
+    start = 0
+    for at in range(len(lines) + 1):
+        if at < len(lines) and len(lines[at]) <= 60 and len(lines[at].split()) <= MENU_WORDS and not is_closed(lines[at]):
+            continue
+        run = lines[start:at]
+        if len(run) >= MENU_LINES and 2 * sum(map(navigation_words, run)) > sum(len(line.split()) for line in run):
+            found.update(range(start, at))
+        start = at + 1
+    return found
+
+
 def line_fails(line: bytes) -> bool:
-    """Whether a line with words reads as furniture or noise instead of prose."""
+    """Whether a line with words reads as furniture or noise instead of prose, whatever its neighbours."""
     words = line.split()
-    if _count(line, SYMBOLS) * 4 > len(words) and len(words) > 1:
-        return True  # separators of a menu or a table, or symbols between the words
+    # Symbols in a word or before it are part of prose ($5, 12%, R&D, a heading's #); between words they separate items.
+    between = sum(not word.strip(SYMBOLS) for word in words[1:])
+    if between * 4 > len(words) and (between > 1 or len(words) > 3):
+        return True
+    if _count(line, SYMBOLS) > len(words) > 2:
+        return True  # noise: more than one symbol a word
     if len(words) >= 5 and mostly_capitals(line):
         return True
     if len(words) >= 5 and 2 * sum(map(bytes.__eq__, words, words[1:])) > len(words):
         return True  # stuttered words
     lowered = line.lower()
-    if len(words) <= 12 and 2 * sum(word.strip(b".,:;!?") in NAVIGATION_WORDS for word in lowered.split()) > len(words):
+    if 2 <= len(words) <= 12 and not is_closed(line) and 2 * navigation_words(line) > len(words) and (
+            len(words) > 2 or all(word[:1].isupper() for word in words)):
         return True
     return len(words) <= 40 and mostly_boilerplate(lowered)
 
@@ -97,14 +132,15 @@ def judge(text: str, min_words: int, max_repeat_percent: int, max_lost: float) -
     lines = [line for line in all_lines if line and not line.isspace()]
     repeats = repeated_words(words)
     failed = len(words) < min_words or 100 * repeats > max_repeat_percent * len(words)
-    verdicts: dict[bytes, bool] = {}
-    lost = 0
-    for line in lines:
-        if line not in verdicts:
-            verdicts[line] = line_fails(line)
-        lost += len(line) * verdicts[line]
+    verdicts = {line: line_fails(line) for line in set(lines)}
+    menus = menu_lines(lines)
+    fails = [verdicts[line] or at in menus for at, line in enumerate(lines)]
+    lost = sum(len(line) for line, failed_ in zip(lines, fails) if failed_)
     share = lost / max(1, sum(map(len, lines)))
-    clean = b"\n".join(line for line in all_lines if not verdicts.get(line)).decode() if lost else text
+    clean = text
+    if lost:
+        verdict = iter(fails)
+        clean = b"\n".join(line for line in all_lines if not line or line.isspace() or not next(verdict)).decode()
     return (len(words), len(text) - _count(data, SPACE), _count(data, SYMBOLS), len(lines) - len(verdicts), repeats,
             failed, share, not failed and share <= max_lost, clean)
 

@@ -148,6 +148,19 @@ def test_lines_of_any_script_and_with_common_phrases_are_prose():
     assert list(fails.values()) == [False] * 5 + [True] * 4, fails
 
 
+def test_short_prose_stays_and_menus_go():
+    stays = ["It cost $5.", "Sales rose 12%.", "# Introduction", "R&D budget", "Help!", "Back home.", "About", "AT&T Inc", "a < b", "5 * 3",
+             "He said: \"Help!\"", "## See also", "C# and F#", "(Back home.)", "Profit was $5, up 3%, on sales of $70 & costs of $65."]
+    goes = ["Home | About | Contact", "Home > News > Local", "Home About Contact Login", "* * * * *", "a | b | c | d", "#$%& ||<> *&^ #"]
+    fails = {line: line_rules.line_fails(line.encode()) for line in stays + goes}
+    assert fails == dict.fromkeys(stays, False) | dict.fromkeys(goes, True)
+
+    prose = "Every inspector wrote down what the kitchen looked like, and the owner signed it in the end."
+    text = "\n".join(["About", prose, "Home", "", "About us", "Search", "Contact", prose, "Help!", "Back home.", "Home", "Next", prose])
+    kept = line_rules.judge(text, 20, 100, 0.5)[-1].split("\n")
+    assert kept == ["About", prose, "", prose, "Help!", "Back home.", "Home", "Next", prose]
+
+
 FORMATS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
            "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
