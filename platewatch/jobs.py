@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewatch.plans import analyses, approx, current, history, links, names, nearby, prediction, quality, rankings, search, serving, trends, versions
+from platewatch.plans import analyses, approx, closures, current, history, links, names, nearby, prediction, quality, rankings, search, serving, trends, versions
 from platewatch.plans import refresh as refresh_plan
 from platewatch.schema import SOURCE_COLUMNS
 from platewatch.session import read_table, store_dir, stream_path, table_fingerprint
@@ -612,6 +612,22 @@ def nearest_a_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     return nearby.nearest_a_grade(_latest_shared(spark, source_dir))
 
 
+def poor_score_clusters(spark: SparkSession, source_dir: str, min_score: int = 28, radius_m: float = 250,
+                        min_restaurants: int = 5) -> DataFrame:
+    """Clusters of restaurants with poor scores that lie close to each other."""
+    return nearby.poor_score_clusters(_latest_shared(spark, source_dir), min_score, radius_m, min_restaurants)
+
+
+def overlapping_closures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each closure with the restaurants of its neighbourhood that were closed at the same time."""
+    return closures.overlapping_closures(_inspections(spark, source_dir))
+
+
+def violation_sets(spark: SparkSession, source_dir: str, min_share: float = 0.005) -> DataFrame:
+    """Sets of three or more violation codes that are often cited together."""
+    return history.violation_sets(_inspections(spark, source_dir), min_share)
+
+
 def similar_names(spark: SparkSession, source_dir: str, min_length: int = 8) -> DataFrame:
     """Pairs of trading names that differ by a typing error or two, over both inspection tables."""
     rows = [read_table(spark, source_dir, name).select("camis", "dba") for name in ("inspections", "visit_history")]

@@ -28,7 +28,8 @@ def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(part)))
 
 
-def _cubes(width: float) -> list[Column]:
+def cubes(width: float) -> list[Column]:
+    """The cube of space, ``width`` earth radii wide, that holds the position (lat, lon)."""
     lat, lon = F.radians("lat"), F.radians("lon")
     return [F.floor(c / width) for c in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
@@ -47,7 +48,7 @@ def nearest_in_group(places: DataFrame, targets: DataFrame, first_width: float =
     found, width = [], first_width
     around = F.array(*(F.lit(step) for step in (-1, 0, 1)))
     while not waiting.isEmpty():
-        x, y, z = _cubes(width)
+        x, y, z = cubes(width)
         held = targets.select("group", x.alias("x"), y.alias("y"), z.alias("z"), F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), "target")
         asked = waiting.select(*at, x.alias("x"), y.alias("y"), z.alias("z"))
         for axis in "xyz":

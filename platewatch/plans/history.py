@@ -9,6 +9,10 @@ number of calendar days in the history, however many rows one permit holds.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from platewatch.schema import (
     MAX_INITIAL_SCORE,
     RE_INSPECTION_TYPES,
 )
+from platewatch.session import ensure_checkpoint_dir
 
 
 def _real(inspections: DataFrame) -> DataFrame:
@@ -225,3 +230,19 @@ def code_cooccurrence(inspections: DataFrame) -> DataFrame:
     return (a.join(b, on=["camis", "day"], how="inner")
             .where(F.col("code_a") < F.col("code_b"))
             .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("inspections")))
+
+
+def violation_sets(inspections: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Sets of three or more codes cited together on at least ``min_share`` of the days that cite any.
+
+    FP-growth extends only sets that are frequent themselves.  Each day is reduced to its
+    distinct codes first, so the code list bounds a day, however many rows it has.
+    """
+    ensure_checkpoint_dir(inspections.sparkSession)
+    days = inspection_days(inspections, F.collect_set("violation_code").alias("items")).where(F.size("items") > 0).select("items").checkpoint()
+    n = days.count()
+    # The search takes a rounded share; sets at the edge are settled exactly afterwards.
+    found = FPGrowth(minSupport=min_share * (1 - 1e-9)).fit(days).freqItemsets
+    least = math.ceil(Decimal(str(min_share)) * n)
+    return (found.where((F.size("items") >= 3) & (F.col("freq") >= least))
+            .select(F.array_sort("items").alias("codes"), F.col("freq").alias("inspections"), (F.col("freq") / F.lit(n)).alias("share")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions import parse_decimal
+from platewatch.operators.clusters import density_clusters
 from platewatch.operators.nearest import nearest_in_group
 from platewatch.plans.current import restaurant_grade_card
 
@@ -37,3 +38,14 @@ def nearest_a_grade(latest: DataFrame) -> DataFrame:
     return (asking.join(found, "id", "left")
             .select(F.col("id").alias("camis"), F.col("group").alias("cuisine_description"), "grade",
                     F.col("nearest").alias("nearest_camis"), "distance_m"))
+
+
+def poor_score_clusters(latest: DataFrame, min_score: int = 28, radius_m: float = 250, min_restaurants: int = 5) -> DataFrame:
+    """Clusters of restaurants with a score of ``min_score`` or more that lie close to each other.
+
+    A restaurant with ``min_restaurants`` such within ``radius_m``, itself included, is a core;
+    restaurants near no core are in no cluster.  ``latest`` are the latest-grade rows.
+    """
+    poor = restaurant_grade_card(latest).where(F.col("score") >= min_score).select("camis")
+    placed = restaurant_positions(latest).join(poor, "camis").withColumnRenamed("camis", "id")
+    return density_clusters(placed, radius_m, min_restaurants).withColumnRenamed("id", "camis")
