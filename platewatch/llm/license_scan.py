@@ -20,9 +20,10 @@ from platewatch.llm.matches import bind, find_all
 
 # What lies between words: ASCII characters other than letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Every rule and every phrase holds one of these, in any case, or ``cc`` before ``by``.
+# Every rule and every phrase holds one of these, in any case, or ``cc`` before ``by``, or starts with a short name.
 GATE_WORDS = ("licen", "domain", "reserved", "proprietary", "spdx", "gpl", "cc0", "wtfpl", "x11", "attribution", "apache", "bsd",
               "creative", "permission", "redistribution", "endorse", "mozilla", "boost", "warranty", "unencumbered")
+SHORT_NAMES = r"(?i)(?<![a-z0-9])(?:mpl|epl|cddl|eupl|ofl)(?![a-uw-z])"
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -37,7 +38,7 @@ def may_hold_license(text: Column) -> Column:
     """Whether a text holds any word that a phrase or a rule needs."""
     words = [F.contains(F.lower(text), F.lit(word)) for word in GATE_WORDS]
     by = F.contains(F.lower(text), F.lit("cc")) & text.rlike(rf"(?i)cc{BETWEEN}by")
-    return reduce(Column.__or__, words, by)
+    return reduce(Column.__or__, words, by) | text.rlike(SHORT_NAMES)
 
 
 def word_count(text: Column) -> Column:

@@ -14,6 +14,9 @@ MATCH_MARK = "#"
 # Lengths that are summed up together, so that offsets cost far less than a sum from the start for each match.
 RUN = 256
 
+# Code points of the chunks from which pieces of a text are cut.
+CHUNK = 1024
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
@@ -73,3 +76,26 @@ def find_all(text: Column, pattern: Column, context: bool = False) -> Column:
     return bind(F.regexp_extract_all(text, pattern, F.lit(0)), lambda values: F.when(F.size(values) > 0, bind(
         F.slice(F.arrays_zip(F.split(text, pattern, F.lit(-1)).alias("gap"), values.alias("value")), F.lit(1), F.size(values)),
         with_lengths)).otherwise(F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")))
+
+
+def overlaps_any(spans: Column, span: Column) -> Column:
+    """Whether ``span`` overlaps any of ``spans``, which are in order and don't overlap each other.
+
+    The last one that starts before the span ends is found in steps of halving width.
+    """
+    steps = F.filter(F.array(*(F.lit(2 ** power) for power in range(29, -1, -1))), lambda step: step <= F.size(spans))
+    before = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(spans, at + step - 1)["start"] < span["end"], at + step).otherwise(at))
+    return F.coalesce(F.get(spans, before - 1)["end"] > span["start"], F.lit(False))
+
+
+def pieces(text: Column, use: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """``use(piece)``, where ``piece(start, end)`` cuts from the text without counting from its beginning."""
+    def cutter(chunks: Column) -> Callable[[Column, Column], Column]:
+        def piece(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            held = F.slice(chunks, first + 1, F.floor(F.greatest(end, start) / CHUNK).cast("int") - first + 1)
+            return F.substring(F.array_join(held, ""), start - first * CHUNK + 1, F.greatest(end - start, F.lit(0)))
+        return piece
+
+    return bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)), lambda chunks: use(cutter(chunks)))

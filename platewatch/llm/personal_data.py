@@ -13,10 +13,10 @@ The whole search consists of column expressions, aggregates and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.llm.matches import MATCH_MARK, find_all
+from platewatch.llm.matches import MATCH_MARK, bind, find_all, overlaps_any, pieces
 from platewatch.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -112,7 +112,10 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.6, min_identifiers:
                         format_spans(text).alias("fixed"), others.alias("others"))
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
 
-    free = F.filter("others", lambda o: ~F.exists("fixed", lambda f: (f["start"] < o["end"]) & (o["start"] < f["end"])))
+    # Spans of one kind don't overlap each other.
+    by_kind = F.filter(F.transform(F.array(*map(F.lit, KINDS)), lambda kind: F.filter("fixed", lambda f: f["kind"] == kind)),
+                       lambda spans: F.size(spans) > 0)
+    free = bind(by_kind, lambda kinds: F.filter("others", lambda o: ~F.exists(kinds, lambda spans: overlaps_any(spans, o))))
     met = (rows.select("row", F.explode(F.concat("fixed", free)).alias("span"))
            .withColumn("pattern", F.lower(F.regexp_extract(
                 F.regexp_replace("span.before", VARIABLE, f" {MATCH_MARK} "), CONTEXT, 1))).where(F.col("pattern") != ""))
@@ -132,22 +135,21 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.6, min_identifiers:
 
 
 def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every span of ``found`` replaced by its kind in brackets; all columns are kept."""
-    marks = (found.where(F.size("spans") > 0).groupBy(F.col(id_col).alias("marked_id"), F.col("text_key").alias("marked_key"))
-             .agg(F.first("spans").alias("marked_spans")))
-    text = F.col(f"`{text_col}`")
+    """``docs`` with every span of ``found`` replaced by its kind in brackets; all columns are kept.
 
-    def cut(state: Column, span: Column) -> Column:
-        """Add the text up to the span and its placeholder; a span inside an earlier one adds nothing."""
-        part = F.concat(F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0))),
-                        F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        further = F.struct(span["end"].alias("at"), F.array_append(state["parts"], part).alias("parts"))
-        return F.when(span["end"] <= state["at"], state).otherwise(further)
-
-    by_start = F.array_sort(F.transform("marked_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(by_start, start, cut, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    A span that ends within an earlier one adds nothing.  A NULL text stays NULL.
+    """
+    key = ["marked_id", "marked_key"]
+    spans = (found.where(F.size("spans") > 0).groupBy(F.col(id_col).alias("marked_id"), F.col("text_key").alias("marked_key"))
+             .agg(F.first("spans").alias("spans")).select(*key, F.explode("spans").alias("span")))
+    earlier = (Window.partitionBy(*key).orderBy("span.start", "span.end", "span.kind").rowsBetween(Window.unboundedPreceding, -1))
+    marks = (spans.withColumn("after", F.coalesce(F.max("span.end").over(earlier), F.lit(0))).where(F.col("span.end") > F.col("after"))
+             .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("after", "span.start", "span.end", "span.kind"))).alias("marked_spans")))
+    text = F.col(f"`{text_col}`")
+    clean = pieces(text, lambda piece: F.concat(
+        F.array_join(F.transform("marked_spans", lambda s: F.concat(
+            piece(s["after"], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""),
+        piece(F.element_at("marked_spans", -1)["end"], F.length(text))))
     same = F.col(f"`{id_col}`").eqNullSafe(F.col("marked_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("marked_key"))
     return (docs.join(marks, same, "left")
             .withColumn(text_col, F.when(F.col("marked_spans").isNull(), text).otherwise(clean))

@@ -90,6 +90,10 @@ def test_top_k_equals_brute_force(spark):
         own = sorted((r.rank, r.id, r.score) for r in found if r.query_id == query)
         assert own == [(k + 1, i, scores[i]) for k, i in enumerate(order)]
     assert vector_search.top_k(frame.limit(0), frame).count() == 0
+    # A repeated row is another row; one with the query's id but another vector is too.
+    repeated = spark.createDataFrame([(0, [2.0]), (0, [2.0]), (0, [1.0]), (1, [1.5])], "vec_id long, embedding array<double>")
+    ranked = vector_search.top_k(repeated.where("embedding[0] > 1.8"), repeated, k=2).collect()
+    assert sorted((r.query_id, r.rank, r.id, r.score) for r in ranked) == [(0, 1, 0, 4.0)] * 2 + [(0, 2, 1, 3.0)] * 2
     assert [r.rank for r in vector_search.top_k(frame.where("vec_id = 0"), frame.where("vec_id < 3")).collect()] == [1, 2]
 
 

@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from platewatch.llm import byte_pieces, common_lines, license_rules, license_scan, line_rules, packing, personal_data
 from platewatch.llm.license_rules import Rule
+from platewatch.llm.matches import overlaps_any
 
 PIECES = ["the ", "The", " quick", "  ", "\n", "\n\n", "\t", "\x00", "\x1c", "é", "é", "你好", "1", "42", "'s", "'S", "…",
           "😀", "ß", "\r\n", "a" * 60, "MIT License", "cc-by ", "<|endoftext|>"]
@@ -206,6 +207,31 @@ def test_identifiers_are_discovered_after_dates_and_in_lists(spark):
     assert [found[i] for i in range(22, 25)] == [["AB123456"], ["AB123457", "CD123458", "EF123459"], []]
 
 
+def test_personal_data_of_long_texts(spark):
+    # Made-up addresses and codes, so many that work growing with their square would not end.
+    def text(n):
+        return " ".join(f"mail user{i}@example.org badge é AB{i:06}" for i in range(n))
+
+    docs = spark.createDataFrame([(1, text(20_000)), (2, text(3)), (3, None)], "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, min_score=0.0).checkpoint()
+    spans = {r.doc_id: [r.spans[0], len(r.spans)] for r in found.where("doc_id = 1").collect()}
+    assert spans[1][1] == 40_000
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs, found).collect()}
+    assert clean == {1: " ".join(["mail [EMAIL] badge é [IDENTIFIER]"] * 20_000), 2: " ".join(["mail [EMAIL] badge é [IDENTIFIER]"] * 3), 3: None}
+
+
+def test_spans_that_meet(spark):
+    draw = random.Random(5)
+    rows = []
+    for _ in range(300):
+        edges = sorted(draw.sample(range(40), 2 * draw.randint(0, 8)))
+        at = draw.randint(0, 38)
+        rows.append((list(zip(edges[::2], edges[1::2])), (at, draw.randint(at + 1, 40))))
+    frame = spark.createDataFrame(rows, "spans array<struct<start:int,end:int>>, span struct<start:int,end:int>")
+    for r in frame.withColumn("meets", overlaps_any(F.col("spans"), F.col("span"))).collect():
+        assert r.meets == any(s.start < r.span.end and r.span.start < s.end for s in r.spans)
+
+
 def test_license_phrases_and_words(frame):
     docs, texts = frame(_texts(["MIT", " License", "-", "cc by", "\n", "apache ", "license ", "é", "gnu general public ", "x"], 500))
     phrases = {tuple(p.split()): label for p, label in license_scan.PHRASES.items()}
@@ -262,6 +288,19 @@ def test_licenses_in_other_spellings(spark):
         text: [label] for text, label in texts.items()}
 
 
+def test_licenses_as_notices_name_them(spark):
+    texts = {"Licensed under the GPL": "gpl", "GNU GPL version 2 or later": "gpl-2.0", "BSD 3-Clause License": "bsd-3-clause",
+             "BSD-3-Clause": "bsd-3-clause", "MPL 2.0": "mpl-2.0", "Creative Commons Zero": "cc0-1.0", "Licensed under MIT": "mit",
+             "https://opensource.org/licenses/MIT": "mit", "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa",
+             "LGPL version 2.1": "lgpl-2.1", "This program is free software under the GPLv3.": "gpl-3.0", "AGPL-3.0": "agpl-3.0",
+             "released under the GNU General Public Licence v2": "gpl-2.0", "see the Apache License, Version 2.0": "apache-2.0",
+             "Eclipse Public License - v 2.0": "epl-2.0", "available under CDDL 1.0": "cddl-1.0", "a simple example of an mpl": None,
+             "Er kam mit dem Rad.": None, "SPDX-License-Identifier: ISC": "isc", "Creative Commons BY-SA 4.0": "cc-by-sa"}
+    docs = spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")
+    found = {r.doc_id: sorted({d.label for d in r.detections}) for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {text: [label] if label else [] for text, label in texts.items()}
+
+
 def test_earlier_rules_suppress_what_they_contain(spark):
     rules = [Rule("long", "license", "apache license version 2 0", 1.0), Rule("short", "license", "apache license", 0.5)]
     docs = spark.createDataFrame([(1, "Apache License, Version 2.0; an apache license"), (2, "nothing")], "doc_id long, text string")
