@@ -1,10 +1,12 @@
-"""Main text of web pages by their article tags, page furniture and each site's repeated texts.
+"""Main text of web pages by the template that the pages of a host share.
 
-A slot is a block of text with the tags around it.  Slots in navigation, notices,
-forms and the like are dropped.  Where a page marks an article, its slots are the
-page's text as they are.  On other pages, tags and texts that occur equally often in
-the same pages of a host form an equivalence class, and a text in one class with its
-own tags belongs to the host's template and is dropped.
+Tokens of a page are its elements, told apart by the tags around them, and its
+texts.  Tokens that occur equally often in the same pages of a host form an
+equivalence class.  Elements of a class nest in those of another where their paths
+do.  The article is found by going from the outermost class inwards, for as long as
+one element, not repeated within its page, holds most of the host's running text.
+A text that is there exactly as often as an element around it belongs to the
+template.  What the article holds besides is the page's text.
 
 Occurrence vectors are never collected: a sum of page hashes, weighted by count,
 stands for each vector, so a host with a third of all pages is summed up in parts.
@@ -13,76 +15,88 @@ stands for each vector, so a host with a third of all pages is summed up in part
 from __future__ import annotations
 
 import re
-from collections import Counter
+import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm.batches import map_texts
+from platewatch.session import shared_dir
 
-# Different pages of a host from which a constant text outside the article counts as part of its template.
+# Different pages of a host that must hold a text before it can belong to the template.
 MIN_PAGES = 5
 
-# Parts into which each host's pages are dealt when they meet their template.
-HOST_PARTS = 64
+# A template has no tokens that fewer than one page in so many of its host holds, which bounds its size.
+RAREST = 1000
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)>?|<[!?][^>]*>?",
                     re.S)
 ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
+# Stands for the page itself, around all of its tags.
+PAGE = "#page."
+
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split())
-RAW_TAGS = frozenset("script style textarea title noscript template iframe svg math".split())
+    "strong sub sup time tt u var wbr math mfrac mi mn mo mroot mrow msqrt mstyle msub msubsup msup mtext".split())
+RAW_TAGS = frozenset("script style textarea title noscript template iframe svg".split())
 RAW_ENDS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?", re.I) for name in RAW_TAGS}
 # Tags that a new one of their kind closes, as authors leave out their end tags.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-PAGE_TAGS = frozenset(["html", "body"])
-MAIN_TAGS = frozenset(["article", "main"])
-LISTED = re.compile(r"(?:^|/)(?:li|dd|nav|header|footer|aside|select|dialog|menu|button)\.")
-FURNITURE_TAGS = frozenset(
-    "head nav header footer aside form button select dialog menu".split()) | RAW_TAGS
-FURNITURE_ROLES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|"
-    r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|comment-list|"
-    r"replies|respond|login|search|widget)(?:$|[\s_-])", re.I)
+# Tags whose classes say nothing about what they are.
+NAMED_TAGS = frozenset("html body main article".split())
+ARTICLE_TAGS = frozenset(["main", "article"])
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+LIST_TAGS = frozenset("li dd".split())
+FURNITURE_TAGS = frozenset("head nav header footer aside form button select dialog menu".split())
+# Names of adverts, notices and reader comments, whatever tag bears them.
+REMARKS = re.compile(
+    r"(?:^|\s)(?:ads?|ad[-_]\S+|advert\S*|sponsor\S*|cookies?|cookie[-_]\S+|consent\S*|comments?|comments?[-_]\S+|disqus\S*|"
+    r"feedback|replies|respond)(?=\s|$)", re.I)
+# Names of other parts around an article; a paragraph or heading may bear them too.
+FRAMES = re.compile(
+    r"(?:^|\s)(?:(?:site|page|main|top)[-_])?(?:banner|promo|nav|navbar|navigation|menu|breadcrumbs?|header|footer|sidebar|notice|"
+    r"popup|modal|newsletter|subscribe|share|sharing|social|related|login|search|widget)(?=\s|$)", re.I)
 
 
 def _role(attributes: str) -> str:
-    return re.sub(r"\d+", "#", " ".join(next(filter(None, m), "") for m in ROLE.findall(attributes))).strip()
+    return re.sub(r"\d\d+", "#", " ".join(next(filter(None, m), "") for m in ROLE.findall(attributes))).strip()
 
 
-def blocks(html: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
+def blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
     """(path, elements, text) of each block of text in page order.
 
-    A path names the open block tags with their classes, outermost first; ``elements``
-    has the place of each in the page.  Text is decoded, its white space made single
-    blanks; inline tags don't end a block.
+    A path has the page and the open block tags with their classes, outermost first;
+    ``elements`` has the place of each in the page.  Text is decoded, its white space made single
+    blanks.  Inline tags don't end a block, unless they hold an advert or the like.
     """
-    path: list[str] = []
-    elements: list[int] = []
+    path = [PAGE]
+    elements = [-1]
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield "/".join(path), tuple(elements), text
+            yield tuple(path), tuple(elements), text
 
     while tag := MARKUP.search(html, at):
         name = (tag[2] or "").lower()
         parts.append(html[at:tag.start()])
         at = tag.end()
-        if not name or name in INLINE_TAGS:
+        own = [depth for depth, open_ in enumerate(path) if open_.split(".", 1)[0] == name] if tag[1] else []
+        role = "" if tag[1] or not tag[3] or name in NAMED_TAGS else _role(tag[3]).replace("/", " ")
+        if not name or name in INLINE_TAGS and not own and not REMARKS.search(role):
             continue
         yield from block()
         if tag[1]:
-            own = [depth for depth, open_ in enumerate(path) if open_.split(".", 1)[0] == name]
             if own:
                 del path[own[-1]:], elements[own[-1]:]
         elif name in RAW_TAGS:
@@ -93,67 +107,67 @@ def blocks(html: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
             if name in SELF_CLOSING and path and path[-1].split(".", 1)[0] == name:
                 path.pop()
                 elements.pop()
-            path.append(f"{name}.{_role(tag[3]).replace('/', ' ')}")
+            path.append(f"{name}.{role}")
             elements.append(tag.start())
     parts.append(html[at:])
     yield from block()
 
 
-def is_furniture(token: str) -> bool:
-    """Whether a template token encloses something other than an article."""
-    name, _, role = token.partition(".")
-    return name in FURNITURE_TAGS or name not in MAIN_TAGS and FURNITURE_ROLES.search(role) is not None
-
+def page_tokens(html: str) -> tuple[list[tuple], list[tuple]]:
+    """(slots, tokens) of a page, without its adverts, comments, menus, forms and the like.
 
-def slot_rank(path: str, wrappers: int = 0) -> int:
-    """0 for a slot in page furniture, 2 for one in an article, 1 for any other, -1 for an article within furniture.
-
-    The names of the page itself and of the ``wrappers`` outermost tags don't count, nor do forms among these.
-    """
-    tokens = path.split("/")
-    tags = [token.partition(".")[0] for token in tokens]
-    furniture = [is_furniture(f"{tag}." if tag in PAGE_TAGS or place < wrappers else token)
-                 and not (tag == "form" and place < wrappers) for place, (tag, token) in enumerate(zip(tags, tokens, strict=True))]
-    main = next((place for place, tag in enumerate(tags) if tag in MAIN_TAGS), None)
-    if main is None:
-        return int(not any(furniture))
-    if any(furniture[main:]):
-        return 0
-    return 2 if tags[main] == "main" or not any(furniture) else -1
-
-
-def ranked_slots(html: str, ranks: dict[tuple[str, int], int]) -> list[tuple[str, int, str]]:
-    """(path, rank, text) of each slot of a page outside its furniture; ``ranks`` keeps what was found for a path.
-
-    A tag that holds most of the page's running text wraps the page, whatever its name.
-    Menus are lists, so lists don't count as running text.  An article within furniture is a
-    teaser, unless the page has no other article and less text elsewhere.
+    Slots are (path, text hash, text) in page order.  Tokens are (path, text hash, count,
+    chars, total, beside): for an element the hash is None, ``chars`` of the page's
+    ``total`` running text are inside, and ``beside`` is the depth of the innermost
+    element around it that directly holds paragraphs or text.  Lists, which menus are
+    made of, don't count as running text.  A tag that holds most of it wraps the page,
+    whatever its name, unless the page has an article elsewhere.
     """
-    found = list(blocks(html))
+    found = []
     held: Counter[int] = Counter()
+    around_articles: set[int] = set()
+    for path, elements, text in blocks(html):
+        tags = [token.partition(".") for token in path]
+        if any(REMARKS.search(role) for _, _, role in tags):
+            continue
+        running = 0 if any(tag in LIST_TAGS or tag == "nav" for tag, _, _ in tags) else len(text)
+        found.append((path, elements, tags, running, text))
+        for element in elements:
+            held[element] += running
+        around_articles.update(*(elements[:depth] for depth, (tag, _, _) in enumerate(tags) if tag in ARTICLE_TAGS))
+    slots, direct, inside = [], set(), defaultdict(lambda: [set(), 0])
+    texts: Counter[tuple[str, int]] = Counter()
+    wrappers = {element for element, chars in held.items() if 2 * chars > held[-1]}
+    if around_articles:
+        wrappers &= around_articles
     total = 0
-    for path, elements, text in found:
-        if not LISTED.search(path):
-            total += len(text)
-            for element in elements:
-                held[element] += len(text)
-    slots, chars = [], Counter()
-    for path, elements, text in found:
-        key = path, sum(2 * held[element] > total for element in elements)
-        if key not in ranks:
-            ranks[key] = slot_rank(*key)
-        slots.append((path, ranks[key], text))
-        chars[ranks[key]] += len(text)
-    if not chars[2] and chars[-1] > chars[1]:
-        slots = [(path, 2 if rank == -1 else rank, text) for path, rank, text in slots]
-    return [slot for slot in slots if slot[1] > 0]
-
-
-def _slot_rows(pages: list[str]) -> list[pa.Array]:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("rank", pa.int32()), ("text", pa.string())]))
-    ranks: dict[tuple[str, int], int] = {}
-    return [pa.array([[dict(zip(("path", "rank", "text"), slot, strict=True)) for slot in ranked_slots(html, ranks)]
-                      for html in pages], kind)]
+    for path, elements, tags, running, text in found:
+        if any((tag in FURNITURE_TAGS or tag not in TEXT_TAGS and FRAMES.search(role)) and element not in wrappers
+               for (tag, _, role), element in zip(tags, elements, strict=True)):
+            continue
+        name, key = "/".join(path), xxhash.xxh64_intdigest(text) - 2 ** 63
+        slots.append((name, key, text))
+        texts[name, key] += 1
+        total += running
+        if running:
+            direct.add(path)
+            if tags[-1][0] in TEXT_TAGS:
+                direct.add(path[:-1])
+        for depth, element in enumerate(elements, 1):
+            inside[path[:depth]][0].add(element)
+            inside[path[:depth]][1] += running
+    tokens = [("/".join(path), None, len(places), chars, total, max((d for d in range(1, len(path)) if path[:d] in direct), default=0))
+              for path, (places, chars) in inside.items()]
+    return slots, tokens + [(path, key, count, 0, 0, 0) for (path, key), count in texts.items()]
+
+
+def _token_rows(pages: list[str]) -> list[pa.Array]:
+    slot = pa.struct([("path", pa.string()), ("key", pa.int64()), ("text", pa.string())])
+    token = pa.struct([("path", pa.string()), ("key", pa.int64()), ("n", pa.int64()), ("chars", pa.int64()),
+                       ("total", pa.int64()), ("beside", pa.int32())])
+    found = [page_tokens(html) for html in pages]
+    return [pa.array([[dict(zip(kind.names, row, strict=True)) for row in page[part]] for page in found], pa.list_(kind))
+            for part, kind in enumerate((slot, token))]
 
 
 def url_host(url: Column) -> Column:
@@ -161,48 +175,71 @@ def url_host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def template_texts(slots: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, template_paths): slots outside articles whose text belongs to the host's template.
+def _within(path: Column, element: Column) -> Column:
+    return F.startswith(F.concat(path, F.lit("/")), F.concat(element, F.lit("/")))
+
+
+def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """(host, regions, fixed): elements that may hold the article, and the texts of the template.
 
-    Tokens are a slot's tags and its text.  A text in the same equivalence class as
-    its own tags is there whenever they are: it is part of the template.
+    ``pages`` has host, page (a hash of the row), content (a hash of its texts) and tokens.
     """
-    page = F.xxhash64("page").cast("decimal(38,0)")
-    token = F.explode(F.flatten(F.transform(F.filter("slots", lambda slot: slot["rank"] == 1), lambda slot: F.array(
-        F.struct(slot["path"].alias("path"), F.lit(None).cast("bigint").alias("text")),
-        F.struct(slot["path"].alias("path"), F.xxhash64(slot["text"]).alias("text"))))))
     # Copies of a page tell nothing about its template, so pages with different texts are counted.
-    vectors = (slots.select("host", page.alias("page"), F.xxhash64("slots").alias("content"), token.alias("token"))
-               .groupBy("host", "token").agg(F.sum("page").alias("vector"), F.count_distinct("content").alias("pages"))
-               .where(F.col("pages") >= min_pages))
+    vectors = (pages.select("host", "page", "content", F.explode("tokens").alias("token")).select("host", "page", "content", "token.*")
+               .groupBy("host", "path", "key")
+               .agg(F.sum(F.col("page").cast("decimal(38,0)") * F.col("n").cast("decimal(10,0)")).alias("vector"),
+                    F.count_distinct("content").alias("different"), F.count(F.lit(1)).alias("pages"),
+                    F.count_if(F.col("n") == 1).alias("alone"), F.sum("chars").alias("chars"), F.sum("total").alias("total"),
+                    F.max("beside").alias("beside"))
+               .where(F.col("key").isNull() | (F.col("different") >= min_pages)))
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    tags = F.split("path", "/")
+    main = F.array_position(F.transform(tags, lambda tag: tag.isin("main.", "article.")), True)
+    region = (F.col("key").isNull() & (2 * F.col("alone") > F.col("pages")) & (2 * F.col("chars") > F.col("total"))
+              & ((F.col("beside") == 0) | (F.col("beside") < main)))
     # Members of a class occur in the same pages, so a class is no larger than a page.
-    classes = vectors.groupBy("host", "vector").agg(F.collect_set("token").alias("tokens"))
-    fixed = F.filter("tokens", lambda t: t["text"].isNotNull() & F.exists(
-        "tokens", lambda tag: tag["text"].isNull() & (tag["path"] == t["path"])))
-    return (classes.select("host", F.explode(F.transform(fixed, lambda t: t["path"])).alias("path"))
-            .groupBy("host").agg(F.collect_set("path").alias("template_paths")))
+    classes = (vectors.join(sizes, "host").where(F.col("pages") * RAREST >= F.col("host_pages"))
+               .groupBy("host", "vector").agg(F.collect_list(F.struct("path", "key", region.alias("region"))).alias("tokens")))
+    fixed = F.filter("tokens", lambda text: text["key"].isNotNull() & F.exists(
+        "tokens", lambda element: element["key"].isNull() & _within(text["path"], element["path"])))
+    return (classes.select("host", F.transform(F.filter("tokens", lambda t: t["region"]), lambda t: t["path"]).alias("regions"),
+                           F.transform(fixed, lambda t: F.struct(t["path"], t["key"])).alias("fixed"))
+            .groupBy("host").agg(F.flatten(F.collect_list("regions")).alias("regions"), F.flatten(F.collect_list("fixed")).alias("fixed")))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                  min_pages: int = MIN_PAGES) -> DataFrame:
     """(id, url, text): the article of each page, its blocks joined by single blanks.
 
-    Where a page marks no article, the slots outside page furniture and outside the
-    host's template texts are taken.  A NULL or empty page, and one without such
-    text, gives the empty string.  Pages without a host share one; repeated rows
-    each give a row; other columns are not read.
+    A NULL or empty page, and one without text besides its template, gives the empty
+    string; an empty table gives an empty one.  Pages without a host share one;
+    repeated rows each give a row; other columns are not read.  A page is parsed once
+    and whole, however long, and its parts are written below ``spark.checkpoint.dir``.
     """
-    page = F.struct(F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").alias("url"))
-    slots = (map_texts(pages.select(page.alias("page"), F.col(f"`{html_col}`").alias("html")), "page", "html",
-                       "slots array<struct<path:string,rank:int,text:string>>", _slot_rows)
-             .withColumn("host", url_host(F.col("page.url"))))
-    templates = (template_texts(slots, min_pages).withColumnRenamed("host", "template_host")
-                 .withColumn("template_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<bigint>"))))
-    part = F.pmod(F.xxhash64("page"), F.lit(HOST_PARTS))
-    best = F.array_max(F.transform("slots", lambda slot: slot["rank"]))
-    kept = F.filter("slots", lambda slot: (slot["rank"] == F.col("best")) & (
-        (slot["rank"] == 2) | ~F.array_contains(F.coalesce("template_paths", F.array().cast("array<string>")), slot["path"])))
-    return (slots.withColumn("best", best).withColumn("part", part)
-            .join(templates, (F.col("host") == F.col("template_host")) & (F.col("part") == F.col("template_part")), "left")
-            .select(F.col("page.id").alias(id_col), F.col("page.url").alias(url_col),
+    spark = pages.sparkSession
+    folder = f"{shared_dir(spark)}/pages-{uuid.uuid4().hex}"
+    row = F.struct(F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").alias("url"))
+    (map_texts(pages.select(row.alias("row"), F.col(f"`{html_col}`").alias("html")), "row", "html",
+               "slots array<struct<path:string,key:bigint,text:string>>, "
+               "tokens array<struct<path:string,key:bigint,n:bigint,chars:bigint,total:bigint,beside:int>>", _token_rows)
+     .select("row", "slots", "tokens", url_host(F.col("row.url")).alias("host"), F.xxhash64("row").alias("page"),
+             F.xxhash64(F.transform("slots", lambda slot: slot["key"])).alias("content"))
+     .write.parquet(f"{folder}/parsed"))
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    host_templates(parsed, min_pages).write.parquet(f"{folder}/templates")
+    # Hosts with over a thousandth of all pages, a thousand at most, are dealt to parts of about that size.
+    share = F.ceil(F.col("count") * 1000 / max(parsed.count(), 1))
+    parts = F.broadcast(parsed.groupBy("host").count().select("host", share.alias("parts")).where("parts > 1"))
+    templates = (spark.read.parquet(f"{folder}/templates").join(parts, "host", "left")
+                 .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts"))
+    here = F.filter("regions", lambda region: F.exists("slots", lambda slot: _within(slot["path"], region)))
+    innermost = F.array_max(F.transform(here, lambda region: F.struct(F.size(F.split(region, "/")).alias("depth"), region.alias("path"))))
+    kept = F.filter("slots", lambda slot: (F.col("region").isNull() | _within(slot["path"], F.col("region")))
+                    & ~F.array_contains("fixed", F.struct(slot["path"], slot["key"])))
+    return (parsed.select("row", "slots", "host", "page").join(parts, "host", "left")
+            .withColumn("part", F.pmod("page", F.coalesce("parts", F.lit(1))))
+            .join(templates, ["host", "part"], "left")
+            .withColumn("region", innermost["path"])
+            .withColumn("fixed", F.coalesce("fixed", F.array().cast("array<struct<path:string,key:bigint>>")))
+            .select(F.col("row.id").alias(id_col), F.col("row.url").alias(url_col),
                     F.array_join(F.transform(kept, lambda slot: slot["text"]), " ").alias("text")))

@@ -146,7 +146,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.text for r in page_text.extract_text(docs).collect()} == {"A heading The only paragraph"}
 
 
-def test_names_of_page_wrappers_do_not_hide_the_article():
+def _extracted(spark, pages):
+    docs = spark.createDataFrame([(i, url, html) for i, (url, html) in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_text(docs).orderBy("page_id").collect()]
+
+
+def test_names_of_page_wrappers_do_not_hide_the_article(spark):
     story = "<h1>Title</h1><p>The story is long enough to be most of the page.</p>"
     menu = "<div class=menu><ul><li>Home, sweet home, and many more places<li>Elsewhere, and still more of them to see</ul></div>"
     comments = "<div class=comments><p class=comment>So true</p><p class=comment>I don't think so</p></div>"
@@ -155,11 +160,40 @@ def test_names_of_page_wrappers_do_not_hide_the_article():
              f"<body><form id=aspnetForm>{menu}<div class=content>{story}</div>{comments}</form>",
              f"<div class='layout with-sidebar'>{menu}<div>{story}</div>{comments}{card}</div>",
              f"<div class=with-sidebar><article>{story}</article></div><div class=comments>{'<p class=comment>Well</p>' * 90}</div><div>Us</div>",
-             f"<form><main>{story}</main></form>"]
-    for page in pages:
-        slots = page_text.ranked_slots(page, {})
-        best = max(rank for _, rank, _ in slots)
-        assert [text for _, rank, text in slots if rank == best] == ["Title", "The story is long enough to be most of the page."], page
+             f"<form><main>{story}</main></form>",
+             f"<article>{story}</article><footer>{'<p>All rights reserved, and more of the kind</p>' * 9}</footer>"]
+    found = _extracted(spark, [(f"http://{i}.example/", page) for i, page in enumerate(pages)])
+    assert found == ["Title The story is long enough to be most of the page."] * len(pages)
+
+
+def test_articles_lose_adverts_and_comments_but_nothing_else(spark):
+    parts = [("<h2 class='section-header'>Background</h2>", "Background"), ("<p class=social>Social life</p>", "Social life"),
+             ("<div class='related-work'>Others found</div>", "Others found"), ("<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x=1"),
+             ("<ul><li>First</li><li>Second</li></ul>", "First Second"), ("<div id=disqus_thread><p>Nice</p></div>", ""),
+             ("<section class=feedback>So true</section>", ""), ("<span class=advert>Buy <b>now</b></span>", ""), ("<form>Your name</form>", "")]
+    story = "A long enough story, told at some length"
+    found = _extracted(spark, [(f"http://{i}.example/", PAGE.format(f"<article><p>{story}</p>{html}<p>The end</p></article>"))
+                               for i, (html, _) in enumerate(parts)])
+    assert found == [" ".join(filter(None, [story, text, "The end"])) for _, text in parts]
+
+
+def test_template_of_a_host_finds_the_article_without_names(spark):
+    # On the pages of one host only their common structure tells that the last box, longer on one page, isn't the article.
+    pages = []
+    for i in range(8):
+        story = "".join(f"<p>Paragraph {n} of story {i} goes on for some time</p>" for n in range(1 + i % 4))
+        box = f"<div class=x3><span>Offer {i}</span>{' and much more of it' * (20 if i == 0 else 0)}</div>"
+        pages.append((f"http://h.example/{i}", f"<div class=x1>Us</div><div class=x2><h1>Story {i}</h1>{story}<p>Tell your friends</p></div>{box}"))
+    texts = _extracted(spark, pages)
+    for i, text in enumerate(texts):
+        assert text == " ".join([f"Story {i}", *(f"Paragraph {n} of story {i} goes on for some time" for n in range(1 + i % 4))])
+
+
+def test_no_pages_and_odd_columns(spark):
+    assert _extracted(spark, []) == []
+    odd = spark.createDataFrame([(1, None, "<p>a", 1, 2), (1, None, "<p>a", 1, 2), (None, None, None, 3, 4)],
+                                "page_id long, url string, html string, host int, part int")
+    assert sorted(r.text for r in page_text.extract_text(odd).collect()) == ["", "a", "a"]
 
 
 def test_one_row_of_each_group_of_near_copies_stays(spark):
