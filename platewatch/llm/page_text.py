@@ -226,12 +226,14 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
              F.xxhash64(F.transform("slots", lambda slot: slot["key"])).alias("content"))
      .write.parquet(f"{folder}/parsed"))
     parsed = spark.read.parquet(f"{folder}/parsed")
-    host_templates(parsed, min_pages).write.parquet(f"{folder}/templates")
     # Hosts with over a thousandth of all pages, a thousand at most, are dealt to parts of about that size.
     share = F.ceil(F.col("count") * 1000 / max(parsed.count(), 1))
     parts = F.broadcast(parsed.groupBy("host").count().select("host", share.alias("parts")).where("parts > 1"))
-    templates = (spark.read.parquet(f"{folder}/templates").join(parts, "host", "left")
-                 .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts"))
+    # Written, the templates have a known size: Spark broadcasts them only if they are small, and then pages aren't shuffled.
+    (host_templates(parsed, min_pages).join(parts, "host", "left")
+     .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+     .write.parquet(f"{folder}/templates"))
+    templates = spark.read.parquet(f"{folder}/templates")
     here = F.filter("regions", lambda region: F.exists("slots", lambda slot: _within(slot["path"], region)))
     innermost = F.array_max(F.transform(here, lambda region: F.struct(F.size(F.split(region, "/")).alias("depth"), region.alias("path"))))
     kept = F.filter("slots", lambda slot: (F.col("region").isNull() | _within(slot["path"], F.col("region")))
