@@ -224,7 +224,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                "tokens array<struct<path:string,key:bigint,n:bigint,chars:bigint,total:bigint,beside:int>>", _token_rows)
      .select("row", "slots", "tokens", url_host(F.col("row.url")).alias("host"), F.xxhash64("row").alias("page"),
              F.xxhash64(F.transform("slots", lambda slot: slot["key"])).alias("content"))
-     .write.parquet(f"{folder}/parsed"))
+     .write.option("compression", "zstd").parquet(f"{folder}/parsed"))
     parsed = spark.read.parquet(f"{folder}/parsed")
     # Hosts with over a thousandth of all pages, a thousand at most, are dealt to parts of about that size.
     share = F.ceil(F.col("count") * 1000 / max(parsed.count(), 1))
