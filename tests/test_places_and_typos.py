@@ -58,6 +58,13 @@ def test_every_pair_of_typing_errors(spark):
     assert len(got) == len(set(got)) and set(got) == {pair for pair in want if pair[2] <= 2}
 
 
+def test_keys_of_typing_errors_are_not_broadcast(spark):
+    texts = spark.createDataFrame([("harbour cafe",), ("harbor cafe",)], "text string").checkpoint()
+    pairs = one_or_two_edits_apart(texts)
+    assert [tuple(r) for r in pairs.collect()] == [("harbor cafe", "harbour cafe", 1)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_names_fold_case_and_blanks(spark):
     rows = [("1", "Joe's  Diner"), ("2", "JOE'S DINER "), ("3", "joes diner"), ("4", "Joe's Dinner"), ("4", "joe's dinner"),
             ("5", "Jo"), ("6", "Jx"), (None, "joe's dines"), ("7", None), ("8", "café de paris"), ("9", "cafe de paris")]
