@@ -97,6 +97,26 @@ def test_top_k_equals_brute_force(spark):
     assert [r.rank for r in vector_search.top_k(frame.where("vec_id = 0"), frame.where("vec_id < 3")).collect()] == [1, 2]
 
 
+def test_quality_ranking_learns_from_every_labelled_text(spark):
+    # Made-up texts: shouting is bad, but for 3 in 100 labels.
+    draw = np.random.default_rng(4)
+    rows = []
+    for i in range(1500):
+        loud = draw.random() < 0.4
+        words = ["".join(draw.choice(list("abcdefg. 1!"), 6)) for _ in range(int(draw.integers(3, 30)))]
+        text = " ".join(w.upper() if loud and draw.random() < 0.7 else w for w in words)
+        rows.append((i, text, int(loud == (draw.random() < 0.03))))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_ranking.train_ranking(table, table)
+    features = np.array([quality_ranking.text_features(text) for _, text, _ in rows])
+    good = np.array([quality == 1 for *_, quality in rows])
+    # In memory each text is weighed against each; the groups may only cost the last digits.
+    want = quality_ranking.fit_ranking(features, good)
+    np.testing.assert_allclose(model.mean, features.mean(axis=0))
+    np.testing.assert_allclose(model.score(features, 0.3), want.score(features, 0.3), atol=5e-4)
+    np.testing.assert_allclose(model.cut, np.quantile(model.strength(features), np.mean(~good)), atol=1e-9)
+
+
 def test_quality_ranking_on_held_out_labels(spark, sf_mid):
     docs, labels = (read_table(spark, sf_mid, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
