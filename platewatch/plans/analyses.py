@@ -16,7 +16,8 @@ Scale notes
   over its many days.  The latest-day table has one small row per restaurant;
   adaptive execution broadcasts it when its measured size is under the
   broadcast threshold and keeps the sort-merge join (with skew splitting)
-  otherwise.
+  otherwise.  A bitmap of the latest days drops most older rows before that join
+  shuffles them.
 * Every count is a hash aggregate with partial aggregation; rankings window
   over the aggregate, one row per (group, code).
 """
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions import inspection_day, is_gradable, is_issued_grade, season_of_month
 from platewatch.operators import count_and_rank
+from platewatch.operators.prefilter import rows_likely_in
 from platewatch.schema import MAX_INITIAL_SCORE, SOURCE_COLUMNS
 
 
@@ -69,7 +71,9 @@ def latest_grade(inspections: DataFrame, max_initial_score: int = MAX_INITIAL_SC
     """
     rows = gradable_rows(inspections, max_initial_score)
     days = latest_graded_days(inspections, max_initial_score).withColumnRenamed("latest_date", "inspection_date")
-    kept = rows.join(days, on=["camis", "inspection_date"], how="left_semi")
+    key = ["camis", "inspection_date"]
+    # Each restaurant has one latest day, so an inner join repeats no row; Spark would move a semi-join before the bitmap.
+    kept = rows_likely_in(rows, days, key).join(days, on=key)
     return kept.select(
         *SOURCE_COLUMNS,
         F.year("inspection_date").cast("int").alias("inspection_year"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions import coordinate_status, is_decimal_text, is_placeholder_day
+from platewatch.operators.prefilter import rows_likely_in
 from platewatch.schema import BOROUGHS, KNOWN_GRADES, LETTER_GRADES, SOURCE_COLUMNS
 
 # The quality rules in report order.
@@ -52,7 +53,8 @@ def repeated_copies(inspections: DataFrame) -> DataFrame:
     hashed = inspections.withColumn("row_hash", _row_hash())
     repeated_hashes = (hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n"))
                        .where(F.col("n") >= 2).select("row_hash"))
-    candidates = hashed.join(repeated_hashes, on="row_hash", how="left_semi")
+    # Hashes are distinct, so an inner join repeats no row; Spark would move a semi-join before the bitmap.
+    candidates = rows_likely_in(hashed, repeated_hashes, ["row_hash"]).join(repeated_hashes, on="row_hash")
     return (candidates.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
