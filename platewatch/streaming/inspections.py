@@ -23,11 +23,12 @@ double rows.  The checkpoint records which input files were consumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions import is_issued_grade, is_real_inspection, month_start
 from platewatch.operators import rank_by_count
+from platewatch.operators.prefilter import rows_likely_in
 from platewatch.plans.analyses import gradable_rows
 from platewatch.schema import INSPECTION_SCHEMA, SOURCE_COLUMNS
 from platewatch.sources.tables import TableStore
@@ -98,18 +99,28 @@ class LatestGradeStream:
         if self.store.exists(self.CANDIDATES):
             kept = self.store.read_all(self.CANDIDATES, touched).where(F.col("batch_id") != F.lit(batch_id))
             merged = kept.select(*rows.columns).unionByName(rows)
-        latest_day = (merged.where(is_issued_grade("grade"))
-                      .groupBy("camis").agg(F.max("inspection_date").alias("latest_day")))
-        pruned = (merged.join(latest_day, on="camis", how="left")
-                  .where(F.col("latest_day").isNull() | (F.col("inspection_date") >= F.col("latest_day")))
-                  .select(*rows.columns))
-        self.store.write_dated(self.CANDIDATES, pruned)
+        self.store.write_dated(self.CANDIDATES, self._open_rows(merged))
         fresh = self.store.read_all(self.CANDIDATES, touched)
         counts = (self._latest_rows(fresh)
                   .groupBy("bucket", "violation_code", "boro").agg(F.count(F.lit(1)).alias("count")))
         # Buckets without any latest row are emptied in the same step.
         self.store.write_dated(self.COUNTS, counts, empty=tuple(touched))
 
+    @staticmethod
+    def _open_rows(rows: DataFrame) -> DataFrame:
+        """Rows on or after their restaurant's latest graded day, or all of a restaurant without one.
+
+        The days to keep are chosen among (restaurant, day) pairs, and rows meet them by both,
+        so a busy restaurant's rows are spread over its days and never fill one task.
+        """
+        key = ["camis", "inspection_date"]
+        graded_day = F.max(F.when(F.col("issued"), F.col("inspection_date"))).over(Window.partitionBy("camis"))
+        days = (rows.groupBy(*key).agg(F.max(is_issued_grade("grade")).alias("issued"))
+                .withColumn("latest_day", graded_day)
+                .where(F.col("latest_day").isNull() | (F.col("inspection_date") >= F.col("latest_day")))
+                .select(*key))
+        return rows_likely_in(rows, days, key).join(days, on=key).select(*rows.columns)
+
     @staticmethod
     def _latest_rows(candidates: DataFrame) -> DataFrame:
         days = (candidates.where(is_issued_grade("grade"))

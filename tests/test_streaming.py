@@ -138,3 +138,27 @@ def test_later_graded_day_replaces_kept_rows(spark, scratch_dir):
     assert kept() == [("1", "2023-05-01", "02B"), ("1", "2023-05-01", "10F")]
     top = {(r["violation_code"], r["boro"]): r["count"] for r in state.top_violations_per_boro().collect()}
     assert top == {("02B", None): 1, ("10F", None): 1}
+
+
+def test_busy_restaurant_is_spread_over_tasks(spark, scratch_dir):
+    from platewatch.schema import INSPECTION_SCHEMA
+    # Made-up rows: one restaurant without a grade, so that none of its 400 days may be dropped.
+    made = {"camis": "'1'", "inspection_date": "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(cast(id % 400 as int))",
+            "inspection_type": "'Cycle Inspection / Re-inspection'"}
+    rows = spark.range(8000).selectExpr(*(f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}"
+                                          for f in INSPECTION_SCHEMA.fields)).localCheckpoint()
+    state = streams.LatestGradeStream(spark, os.path.join(scratch_dir, "state"), buckets=2)
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        state.apply_batch(rows, 0)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    kept = state.store.read_all(state.CANDIDATES)
+    per_file = [r["count"] for r in kept.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 8000
+    # Each task writes a file of its own.
+    assert max(per_file) < 4000
