@@ -244,3 +244,10 @@ def test_active_and_archived_snapshots(spark, scratch_dir):
     assert store.active_date() == dt.date(2023, 1, 6)
     assert store.read().count() == 2
     assert {r["scrape_date"] for r in store.archived().collect()} == {dt.date(2023, 1, 5)}
+
+
+def test_parsed_rows_are_not_joined(spark, sf_small):
+    from platewatch.session import read_table
+    rows = responses.paged_ingest(*(read_table(spark, sf_small, name) for name in ("count_responses", "page_responses")))
+    after_parsing, _, before = rows._jdf.queryExecution().optimizedPlan().toString().partition("MapInPandas")
+    assert "Join" in before and "Join" not in after_parsing
