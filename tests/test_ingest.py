@@ -251,3 +251,26 @@ def test_parsed_rows_are_not_joined(spark, sf_small):
     rows = responses.paged_ingest(*(read_table(spark, sf_small, name) for name in ("count_responses", "page_responses")))
     after_parsing, _, before = rows._jdf.queryExecution().optimizedPlan().toString().partition("MapInPandas")
     assert "Join" in before and "Join" not in after_parsing
+
+
+def test_memory_to_parse_a_page_does_not_grow_with_its_rows():
+    import tracemalloc
+
+    import pandas as pd
+
+    from platewatch.sources import pages
+
+    def peak(rows: int) -> int:
+        text = io.StringIO()
+        csv.writer(text).writerows([SOURCE_COLUMNS, *(source_row(i) for i in range(rows))])
+        batch = pd.DataFrame({"response_id": [1], "body": [text.getvalue()]})
+        text.close()
+        tracemalloc.start()
+        try:
+            assert next(pages._summaries(iter([batch])))["data_rows"].sum() == rows
+            assert sum(len(frame) for frame in pages._rows(iter([batch]))) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(60_000) < 1.5 * peak(20_000)
