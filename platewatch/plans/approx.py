@@ -1,8 +1,7 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-sketches merge map-side, so memory per group is fixed whatever the group's
-size.  Quantiles use ``percentile_approx`` (a mergeable quantile summary).
+Distinct counts use HyperLogLog sketches, which merge map-side, so memory per
+group is bounded whatever the group's size.  Quantiles use ``percentile_approx`` (a mergeable quantile summary).
 Frequent codes are counted exactly: the (borough, code) aggregate is bounded
 by the code vocabulary, so exact counting is cheaper than any sketch and
 meets every error bound.
@@ -10,6 +9,8 @@ meets every error bound.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +25,17 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_chain_locations(latest: DataFrame, rsd: float = CHAIN_LOCATIONS_RSD) -> DataFrame:
-    """Estimated distinct locations per non-null trading name."""
+    """Estimated distinct locations per non-null trading name.
+
+    Most names have few locations.  These sketches list their first values and only then take
+    their full size, where those of ``approx_count_distinct`` take it for every name.
+    """
+    lg_k = math.ceil(2 * math.log2(1.04 / rsd))
+    # Sketches skip empty texts, but not their hashes.
+    location = F.when(F.col("camis").isNotNull(), F.xxhash64("camis"))
     return (latest.where(F.col("dba").isNotNull())
             .groupBy("dba")
-            .agg(F.approx_count_distinct("camis", rsd).cast("double").alias("locations_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(location, lg_k)).cast("double").alias("locations_estimate")))
 
 
 def approx_score_quantiles(latest: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -21,6 +21,14 @@ def test_chain_locations_estimate(spark, sf_mid):
         assert abs(est[dba] - n) <= allowed, (dba, n, est[dba])
 
 
+def test_names_with_few_locations_take_small_sketches(spark):
+    rows = spark.createDataFrame([("one", "1"), ("two", ""), ("two", "2"), ("two", "2"), ("none", None), (None, "3")], "dba string, camis string")
+    counted = approx.approx_chain_locations(rows)
+    assert {r.dba: r.locations_estimate for r in counted.collect()} == {"one": 1, "two": 2, "none": 0}
+    # Sketches of this kind start small, others take their full size for every name.
+    assert "hll_sketch_agg" in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_restaurants_per_month_estimate(spark, sf_mid):
     ins = read_table(spark, sf_mid, "inspections")
     rows = ins.where(is_real_inspection("inspection_date") & F.col("camis").isNotNull())
