@@ -238,8 +238,11 @@ def violation_sets(inspections: DataFrame, min_share: float = 0.005) -> DataFram
     FP-growth extends only sets that are frequent themselves.  Each day is reduced to its
     distinct codes first, so the code list bounds a day, however many rows it has.
     """
-    ensure_checkpoint_dir(inspections.sparkSession)
-    days = inspection_days(inspections, F.collect_set("violation_code").alias("items")).where(F.size("items") > 0).select("items").checkpoint()
+    spark = inspections.sparkSession
+    ensure_checkpoint_dir(spark)
+    # Sets take several times the space of the rows that they are collected from, so they are dealt to all partitions anew.
+    days = (inspection_days(inspections, F.collect_set("violation_code").alias("items")).where(F.size("items") > 0).select("items")
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint())
     n = days.count()
     # The search takes a rounded share; sets at the edge are settled exactly afterwards.
     found = FPGrowth(minSupport=min_share * (1 - 1e-9)).fit(days).freqItemsets

@@ -59,6 +59,15 @@ def test_sets_of_codes(spark):
     assert history.violation_sets(df.limit(0)).collect() == []
 
 
+def test_sets_of_codes_are_searched_in_all_partitions(spark, monkeypatch):
+    df = make_inspections(spark, [{"camis": str(i), "inspection_date": ts("2022-01-01 00:00:00"), "violation_code": code} for i in range(100) for code in "abc"])
+    searched, fit = [], history.FPGrowth.fit
+    monkeypatch.setattr(history.FPGrowth, "fit", lambda self, days: searched.append(days) or fit(self, days))
+    assert [r.inspections for r in history.violation_sets(df).collect()] == [100]
+    sizes = [n for n in searched[0].rdd.glom().map(len).collect() if n]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 25
+
+
 def test_sets_of_codes_equal_brute_force(spark, sf_small):
     days = defaultdict(set)
     for r in spark.read.parquet(f"{sf_small}/inspections.parquet").select("camis", "inspection_date", "violation_code").collect():
