@@ -42,7 +42,7 @@ from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from platewatch.schema import DEFAULT_PAGE_SIZE, INTEGER_COLUMNS, SOURCE_COLUMNS, TIMESTAMP_COLUMNS
-from platewatch.sources.pages import ROWS_PER_BATCH, split_records
+from platewatch.sources.pages import page_batches
 
 # The reader runs on executors; ship this module by value so they need no
 # installed copy of the package (a custom fetcher must still be importable).
@@ -72,27 +72,20 @@ def _load_fetcher(name: str | None):
 
 
 def _typed(name: str, text: str | None):
-    if text is None or text == "":
+    if text is None:
         return None
-    if name in TIMESTAMP_COLUMNS:
-        return dt.datetime.fromisoformat(text)
-    if name in INTEGER_COLUMNS:
-        return int(text)
-    return text
+    return dt.datetime.fromisoformat(text) if name in TIMESTAMP_COLUMNS else int(text)
 
 
-def _arrow_type(name: str, typed: bool) -> pa.DataType:
-    if typed and name in TIMESTAMP_COLUMNS:
-        return pa.timestamp("us")
-    return pa.int32() if typed and name in INTEGER_COLUMNS else pa.string()
+def _arrow_type(name: str) -> pa.DataType:
+    return pa.timestamp("us") if name in TIMESTAMP_COLUMNS else pa.int32()
 
 
-def _batches(records: list[list[str]], typed: bool) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(records), ROWS_PER_BATCH):
-        columns = zip(*records[start:start + ROWS_PER_BATCH])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_typed(name, text) if typed else text or None for text in column], _arrow_type(name, typed))
-             for name, column in zip(SOURCE_COLUMNS, columns)], names=list(SOURCE_COLUMNS))
+def _typed_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch of text fields with times and numbers in their types."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([_typed(name, text) for text in column.to_pylist()], _arrow_type(name)) if name in (*TIMESTAMP_COLUMNS, *INTEGER_COLUMNS) else column
+         for name, column in zip(SOURCE_COLUMNS, batch.columns)], names=list(SOURCE_COLUMNS))
 
 
 class PageFailedError(RuntimeError):
@@ -174,10 +167,10 @@ class InspectionPagesReader(DataSourceReader):
             return
         for offset, limit, expected in partition.pages:
             params = {"$limit": str(limit), "$offset": str(offset), "$order": self.order}
-            records = self.client.ask(params, split_records, f"page at offset {offset}")
-            if self.exact_pages and len(records) != expected:
-                raise PageFailedError(f"page at offset {offset} holds {len(records)} rows, expected {expected}")
-            yield from _batches(records, self.typed)
+            rows, batches = self.client.ask(params, page_batches, f"page at offset {offset}")
+            if self.exact_pages and rows != expected:
+                raise PageFailedError(f"page at offset {offset} holds {rows} rows, expected {expected}")
+            yield from map(_typed_batch, batches) if self.typed else batches
             if self.pause:
                 time.sleep(self.pause)
 

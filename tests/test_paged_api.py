@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import tracemalloc
 
 import pytest
 
 from platewatch.sources import paged_api
-from tests.test_ingest import source_row
+from platewatch.sources.pages import page_batches, split_records
+from tests.test_ingest import page_body, source_row
 
 
 def _api(scratch_dir, n, **extra):
@@ -53,3 +55,29 @@ def test_concurrency_cap_groups_pages(spark, scratch_dir):
           .option("fetcher", "tests.fake_inspection_api:fetch").load())
     assert df.rdd.getNumPartitions() == 2
     assert sorted(r["dba"] for r in df.collect()) == sorted(f"DINER {i}" for i in range(10))
+
+
+def test_memory_to_read_a_page_does_not_grow_with_its_rows(monkeypatch):
+    def peak(rows: int) -> int:
+        body = page_body([source_row(i) for i in range(rows)])
+        monkeypatch.setattr(paged_api, "_load_fetcher", lambda name: lambda url, params, headers: (200, body))
+        reader = paged_api.InspectionPagesReader({"endpoint": "api", "row_count": str(rows), "page_size": str(rows), "typed": "false"})
+        tracemalloc.start()
+        try:
+            assert sum(batch.num_rows for batch in reader.read(reader.partitions()[0])) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(180_000) < 1.5 * peak(60_000)
+
+
+# Made-up lines: quotes within and around fields, line breaks of every kind, blank lines, a quote that never ends, a field too many.
+@pytest.mark.parametrize("lines", ["", "\n\r\n{}\r{}", '{}\n"a ""b"",\r\nc"{}\n', 'a"b{}\n', '"a"b{}\n', '"a{}', "{},\n", " \n", "\ufeffé{}"])
+def test_batches_hold_what_the_csv_module_reads(lines):
+    body = page_body([source_row(1)]) + lines.replace("{}", "," * 26)
+    expected, page = split_records(body), page_batches(body)
+    assert (page is None) == (expected is None)
+    if page is not None:
+        found = [[text or "" for text in row] for batch in page[1] for row in zip(*(c.to_pylist() for c in batch.columns))]
+        assert found == expected and page[0] == len(expected)
